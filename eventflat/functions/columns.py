@@ -116,3 +116,9 @@ def classify_tokens(tokens: pd.Series) -> pd.DataFrame:
     """Kind and normalized text of each token."""
     pairs = [kv_payload.classify_token(t) if t is not None else (None, None) for t in tokens]
     return pd.DataFrame(pairs, columns=["kind", "value"])
+
+
+@F.pandas_udf(T.BooleanType())
+def starts_with_json(texts: pd.Series) -> pd.Series:
+    """Whether each text begins with a complete JSON value; trailing text is allowed."""
+    return pd.Series([kv_payload.starts_with_json_value(t) for t in texts], dtype=object)

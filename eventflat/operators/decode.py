@@ -140,13 +140,16 @@ def corrupt_reason(body: str = "body") -> Column:
     )
 
 
-def to_raw_records(deliveries: DataFrame) -> DataFrame:
+def to_raw_records(deliveries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Queued deliveries to raw records: message id, receipt text, decoded body, corrupt text.
 
-    Keeps ``received_ts`` (the receipt instant) for ordering upserts.
+    Keeps ``received_ts`` (the receipt instant) for ordering upserts, and the columns
+    named in ``keep``.
     """
-    parsed = parse_bodies(deliveries.select("message_id", "received_at", "body"))
+    keep = list(keep or [])
+    parsed = parse_bodies(deliveries.select("message_id", "received_at", "body", *keep))
     return parsed.select(
+        *keep,
         "message_id",
         iso_utc_text("received_at").alias("received_at"),
         F.col("decoded").alias("body"),
