@@ -1 +1,163 @@
-ORACLE_SQL = {}
+"""Reference SQL for DuckDB over the same Parquet tables, one statement per report.
+
+Each statement computes a report's answer straight from the tables (registered as
+views named ``queue_messages``, ``raw_snapshot`` and ``flat_snapshot``), sharing no
+code with the Spark jobs, so the tests can compare the two.  Statements assume the
+DuckDB session time zone is UTC.
+"""
+
+from __future__ import annotations
+
+# Flat row id: SHA-256 of message id, '::' and item id, with a marker for no item id.
+_FLAT_ID = "sha256(message_id || '::' || coalesce({item_id}, '__no_item__'))"
+
+_ITEMS = """
+    SELECT message_id, received_at, body, s - 1 AS item_pos, body.items[s] AS item
+    FROM (SELECT message_id, received_at, body, generate_subscripts(body.items, 1) AS s FROM raw_snapshot)
+"""
+
+_PARAMS = f"""
+    SELECT message_id, item_pos, t - 1 AS param_pos, item.item_id AS item_id,
+           item.item_params[t] AS p
+    FROM (SELECT *, generate_subscripts(item.item_params, 1) AS t FROM ({_ITEMS}) WHERE item IS NOT NULL)
+"""
+
+ORACLE_SQL = {
+    "stamp_received_at": """
+        SELECT DISTINCT message_id, received_at,
+               strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS received_at_text
+        FROM queue_messages
+    """,
+    "redelivery_summary": """
+        SELECT message_id, count(*) AS deliveries, count(DISTINCT body) AS bodies,
+               min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+               max(receive_count) AS max_receive_count
+        FROM queue_messages GROUP BY message_id
+    """,
+    "delivery_latency_by_day": """
+        SELECT CAST(received_at AS DATE) AS day, count(*) AS deliveries,
+               avg((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS mean_latency_s,
+               max((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS max_latency_s
+        FROM queue_messages GROUP BY 1
+    """,
+    "top_message_groups": """
+        SELECT CAST(row_number() OVER (ORDER BY deliveries DESC, group_id ASC NULLS LAST) AS INTEGER) AS rank,
+               group_id, deliveries, messages, share
+        FROM (SELECT group_id, count(*) AS deliveries, count(DISTINCT message_id) AS messages,
+                     count(*) / (SELECT count(*) FROM queue_messages) AS share
+              FROM queue_messages GROUP BY group_id)
+        ORDER BY deliveries DESC, group_id ASC NULLS LAST LIMIT 20
+    """,
+    "exact_duplicate_deliveries": """
+        SELECT message_id, received_at, sha256(body) AS body_sha256, count(*) AS copies
+        FROM queue_messages
+        GROUP BY message_id, received_at, body, sent_at, receive_count, group_id
+        HAVING count(*) >= 2
+    """,
+    "new_message_ids": """
+        SELECT message_id, min(received_at) AS first_received_at, count(*) AS deliveries
+        FROM queue_messages
+        WHERE message_id NOT IN (SELECT message_id FROM raw_snapshot)
+        GROUP BY message_id
+    """,
+    "count_new_message_ids": """
+        SELECT count(DISTINCT message_id) AS queued_ids,
+               count(DISTINCT message_id) FILTER (WHERE message_id NOT IN (SELECT message_id FROM raw_snapshot)) AS new_ids
+        FROM queue_messages
+    """,
+    "new_messages_per_day": """
+        SELECT CAST(first_at AS DATE) AS day, count(*) AS new_ids
+        FROM (SELECT message_id, min(received_at) AS first_at FROM queue_messages
+              WHERE message_id NOT IN (SELECT message_id FROM raw_snapshot) GROUP BY message_id)
+        GROUP BY 1
+    """,
+    "stale_copies_ignored": """
+        SELECT q.message_id, q.queue_latest, r.received_at AS stored_received_at
+        FROM (SELECT message_id, max(received_at) AS queue_latest FROM queue_messages GROUP BY message_id) q
+        JOIN raw_snapshot r USING (message_id)
+        WHERE q.queue_latest < CAST(r.received_at AS TIMESTAMPTZ)
+    """,
+    "conflicting_versions": """
+        WITH per_body AS (
+            SELECT message_id, body, max(received_at) AS body_latest FROM queue_messages GROUP BY 1, 2
+        ), marked AS (
+            SELECT *, body_latest = max(body_latest) OVER (PARTITION BY message_id) AS at_latest FROM per_body
+        )
+        SELECT message_id, count(*) AS versions, count(*) FILTER (WHERE at_latest) >= 2 AS tied_latest
+        FROM marked GROUP BY message_id HAVING count(*) >= 2
+    """,
+    "read_message_batches": """
+        SELECT message_id, received_at,
+               CAST((row_number() OVER (ORDER BY received_at, message_id, body) - 1) // 10 AS BIGINT) AS batch_no
+        FROM queue_messages
+    """,
+    "project_event": """
+        SELECT message_id, received_at, body.event_timestamp, body.user_id, body.event_name,
+               body.platform, body.replay_timestamp,
+               CAST(len(body.items) AS INTEGER) AS item_count
+        FROM raw_snapshot
+    """,
+    "explode_items": f"""
+        SELECT message_id, CAST(item_pos AS INTEGER) AS item_pos, item.item_id AS item_id FROM ({_ITEMS})
+        UNION ALL
+        SELECT message_id, NULL, NULL FROM raw_snapshot WHERE coalesce(len(body.items), 0) = 0
+    """,
+    "surrogate_key": f"""
+        SELECT DISTINCT message_id, item_id, {_FLAT_ID.format(item_id='item_id')} AS id
+        FROM (SELECT message_id, item.item_id AS item_id FROM ({_ITEMS})
+              UNION ALL
+              SELECT message_id, NULL FROM raw_snapshot WHERE coalesce(len(body.items), 0) = 0)
+    """,
+    "duplicate_item_ids": f"""
+        SELECT message_id, {_FLAT_ID.format(item_id='item_id')} AS id, item_id,
+               count(*) AS positions, CAST(min(item_pos) AS INTEGER) AS first_pos
+        FROM (SELECT message_id, item_pos, item.item_id AS item_id FROM ({_ITEMS}))
+        GROUP BY message_id, item_id HAVING count(*) >= 2
+    """,
+    "items_per_message": """
+        SELECT CAST(coalesce(len(body.items), 0) AS INTEGER) AS n_items, count(*) AS messages
+        FROM raw_snapshot GROUP BY 1
+    """,
+    "explode_params": f"""
+        SELECT {_FLAT_ID.format(item_id='item_id')} AS id, message_id,
+               CAST(item_pos AS INTEGER) AS item_pos, CAST(param_pos AS INTEGER) AS param_pos,
+               p.key AS key,
+               coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR),
+                        CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR)) AS value
+        FROM ({_PARAMS})
+    """,
+    "param_key_inventory": f"""
+        SELECT p.key AS key, count(*) AS params,
+               count(DISTINCT {_FLAT_ID.format(item_id='item_id')}) AS ids,
+               count(p.value.string_value) AS string_n, count(p.value.int_value) AS int_n,
+               count(p.value.float_value) AS float_n, count(p.value.double_value) AS double_n,
+               count(*) FILTER (WHERE coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR),
+                   CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR)) IS NULL) AS empty_n,
+               count(*) FILTER (WHERE (p.value.string_value IS NOT NULL)::INT + (p.value.int_value IS NOT NULL)::INT
+                   + (p.value.float_value IS NOT NULL)::INT + (p.value.double_value IS NOT NULL)::INT >= 2) AS multi_n
+        FROM ({_PARAMS}) GROUP BY p.key
+    """,
+    "count_by_event_name": """
+        SELECT event_name, count(*) AS item_rows FROM flat_snapshot GROUP BY event_name
+    """,
+    "top_event_names": """
+        SELECT CAST(row_number() OVER (ORDER BY item_rows DESC, event_name ASC NULLS LAST) AS INTEGER) AS rank,
+               event_name, item_rows
+        FROM (SELECT event_name, count(*) AS item_rows FROM flat_snapshot GROUP BY event_name)
+        ORDER BY item_rows DESC, event_name ASC NULLS LAST LIMIT 100
+    """,
+    "count_by_platform": """
+        SELECT platform, count(*) AS item_rows, count(DISTINCT message_id) AS messages
+        FROM flat_snapshot GROUP BY platform
+    """,
+    "flat_rows_per_user": """
+        SELECT user_id, count(*) AS item_rows, count(DISTINCT message_id) AS messages,
+               count(DISTINCT message_id) FILTER (WHERE event_name = 'purchase') AS purchases
+        FROM flat_snapshot GROUP BY user_id
+    """,
+    "purchase_revenue_by_category": """
+        SELECT item_category, sum(item_revenue) AS revenue, sum(item_revenue_in_usd) AS revenue_usd,
+               sum(quantity) AS units, count(*) AS item_rows
+        FROM flat_snapshot WHERE event_name = 'purchase' GROUP BY item_category
+    """,
+}
