@@ -10,6 +10,8 @@ import tempfile
 
 import pytest
 
+os.environ.setdefault("TZ", "UTC")
+
 from eventflat.session import build_session
 
 
