@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflat.functions.columns import decode_payload_json, iso_utc_text, sha256_hex
+from eventflat.operators.parallelism import spread
 from eventflat.model import BODY_SCHEMA, EVENT_FIELDS, ITEMS_TYPE
 
 # Name of the reader's corrupt-record field; set only when the body is not a JSON object.
@@ -64,7 +65,7 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """
     b = F.col(body)
     staged = (
-        df.withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS))
+        spread(df).withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS))
         .withColumn(
             f"{_P}is_object",
             _c("probe").isNotNull() & _c("probe").getField(_NOT_OBJECT).isNull(),

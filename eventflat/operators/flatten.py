@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflat.functions.columns import flat_id, param_value_text
+from eventflat.operators.parallelism import spread
 from eventflat.model import EVENT_FIELDS, FLAT_FIXED_COLUMNS, ITEM_FIELDS
 
 # Upper bound on distinct parameter keys turned into columns, like Spark's pivot limit.
@@ -158,7 +159,7 @@ def _message_rows(raw: DataFrame, body: str) -> DataFrame:
     """One row per message with event fields, indexed items and pooled parameters."""
     b = F.col(body)
     items = b.getField("items")
-    return raw.select(
+    return spread(raw).select(
         "message_id",
         "received_at",
         *[b.getField(f).alias(f) for f in EVENT_FIELDS],

@@ -1,8 +1,9 @@
 """Reports over the queued deliveries: decoding, redelivery and arrival profiles.
 
 Each function takes a folder holding the tables and returns a DataFrame.  Decoding is
-the only Python step; where a report needs decoded bodies it decodes each distinct
-body text once, after the repeats are grouped away.
+the only Python step.  It runs where the deliveries are read, spread over all cores;
+repeated deliveries (a few percent of rows) are dropped after it, on the original
+text, rather than before it behind an extra shuffle.
 """
 
 from __future__ import annotations
@@ -51,9 +52,14 @@ def distinct_deliveries(queue: DataFrame) -> DataFrame:
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct delivery as a raw record: id, receipt text, body JSON, corrupt text."""
-    parsed = parse_bodies(distinct_deliveries(_queue(spark, tables_dir)))
-    return parsed.select(
+    """Each distinct delivery as a raw record: id, receipt text, body JSON, corrupt text.
+
+    Bodies are decoded where they are read, spread over all cores, and repeated
+    deliveries are dropped afterwards on the original text.
+    """
+    parsed = parse_bodies(_queue(spark, tables_dir).select("message_id", "received_at", "body"))
+    unique = parsed.dropDuplicates(["message_id", "received_at", "body"])
+    return unique.select(
         "message_id",
         iso_utc_text(F.col("received_at")).alias("received_at"),
         body_json(F.col("decoded")).alias("body"),
@@ -63,8 +69,11 @@ def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_kv_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of every distinct body whose items arrive as ``[{key=value}]`` text."""
-    bodies = _queue(spark, tables_dir).select("body").distinct()
-    parsed = parse_bodies(bodies).filter(F.col("items_form") == FORM_TEXT_LIST)
+    parsed = (
+        parse_bodies(_queue(spark, tables_dir).select("body"))
+        .filter(F.col("items_form") == FORM_TEXT_LIST)
+        .dropDuplicates(["body"])
+    )
     exploded = parsed.select(
         sha256_hex(F.col("body")).alias("body_sha256"),
         F.posexplode(F.col("decoded").getField("items")).alias("item_pos", "item"),
@@ -116,8 +125,10 @@ def quarantine_corrupt_bodies(spark: SparkSession, tables_dir: str, work_dir: st
     The quarantined rows are written beside the raw table's snapshots (under
     ``work_dir``) and returned as read back.
     """
-    parsed = parse_bodies(distinct_deliveries(_queue(spark, tables_dir))).filter(
-        F.col("corrupt_body").isNotNull()
+    parsed = (
+        parse_bodies(_queue(spark, tables_dir).select("message_id", "received_at", "body"))
+        .filter(F.col("corrupt_body").isNotNull())
+        .dropDuplicates(["message_id", "received_at", "body"])
     )
     reason = (
         F.when(F.col("decoded").isNotNull(), F.lit("items_invalid"))
