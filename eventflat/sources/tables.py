@@ -52,6 +52,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_note: dict | None = None
 
     def _versions(self) -> list[tuple[int, str]]:
         found = []
@@ -81,17 +82,20 @@ class SnapshotTable:
         current = self.read()
         return current if current is not None else seed
 
-    def write(self, df: DataFrame, note: dict | None = None) -> str:
+    def write(self, df: DataFrame, note=None) -> str:
         """Write ``df`` as the next snapshot and return its path.
 
         The commit note lands only after Spark's job commit has written ``_SUCCESS``.
+        ``note`` is a dict, or a function returning one that is called after the write
+        (for counts of what was written).
         """
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         path = f"{self.root}/v{number:06d}"
         df.write.mode("errorifexists").parquet(path)
         record = {"version": number, "path": path}
-        record.update(note or {})
+        record.update((note() if callable(note) else note) or {})
+        self.last_note = record
         fs.write_text(self.spark, f"{self.root}/{_COMMITS}/v{number:06d}.json", json.dumps(record, default=str))
         return path
 
@@ -101,3 +105,4 @@ class SnapshotTable:
             if name.endswith(".json"):
                 notes.append(json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}")))
         return notes
+
