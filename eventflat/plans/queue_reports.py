@@ -83,7 +83,7 @@ def decode_kv_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         "body_sha256",
         "item_pos",
         *[item.getField(f).alias(f) for f in ["item_id", "item_name", "item_brand", "price", "quantity", "coupon"]],
-        F.size(item.getField("item_params")).alias("param_count"),
+        F.when(item.getField("item_params").isNotNull(), F.size(item.getField("item_params"))).alias("param_count"),
     )
 
 
