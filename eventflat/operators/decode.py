@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflat.functions.columns import decode_payload_json, iso_utc_text, sha256_hex
+from eventflat.functions.columns import decode_payload_json, iso_utc_text
 from eventflat.operators.parallelism import spread
 from eventflat.model import BODY_SCHEMA, EVENT_FIELDS, ITEMS_TYPE
 
@@ -127,20 +127,6 @@ def scan_declared_schema(df: DataFrame, body: str = "body") -> DataFrame:
     return staged.select(*[c for c in df.columns], *cols)
 
 
-def corrupt_reason(body: str = "body") -> Column:
-    """Why a corrupt body is corrupt: ``not_json``, ``not_object`` or ``items_invalid``.
-
-    ``not_json`` when the text does not start with a complete JSON value.  Meant for
-    rows whose ``corrupt_body`` is set by :func:`parse_bodies`.
-    """
-    b = F.col(body)
-    return (
-        F.when(F.try_parse_json(b).isNull(), F.lit("not_json"))
-        .when(F.col("decoded").isNull(), F.lit("not_object"))
-        .otherwise(F.lit("items_invalid"))
-    )
-
-
 def to_raw_records(deliveries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Queued deliveries to raw records: message id, receipt text, decoded body, corrupt text.
 
@@ -162,7 +148,3 @@ def to_raw_records(deliveries: DataFrame, keep: list[str] | None = None) -> Data
 def body_json(body: Column) -> Column:
     """JSON text of a decoded body, every field present and nulls written as null."""
     return F.to_json(body, {"ignoreNullFields": "false"})
-
-
-def body_sha256(body: str = "body") -> Column:
-    return sha256_hex(body)

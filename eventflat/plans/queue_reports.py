@@ -46,11 +46,6 @@ def _latency_s() -> F.Column:
     return (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))) / F.lit(_MICROS)
 
 
-def distinct_deliveries(queue: DataFrame) -> DataFrame:
-    """One row per distinct ``(message_id, received_at, body)``."""
-    return queue.select("message_id", "received_at", "body").distinct()
-
-
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct delivery as a raw record: id, receipt text, body JSON, corrupt text.
 

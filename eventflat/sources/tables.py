@@ -18,7 +18,6 @@ import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from eventflat.sources import fs
 
@@ -37,15 +36,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_optional(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Scan a table if it exists; otherwise an empty frame of ``schema``, or None without one."""
-    if fs.exists(spark, path):
-        return spark.read.parquet(path)
-    if schema is not None:
-        return spark.createDataFrame([], schema)
-    return None
-
-
 class SnapshotTable:
     """A table kept as numbered, immutable Parquet snapshots."""
 
