@@ -8,6 +8,13 @@ on partitioning or retry order and replaying a batch changes nothing.
 The rank-then-filter shape lets Spark place a ``WindowGroupLimit`` before the shuffle,
 so each key ships at most one candidate per side per partition.  Keys here are message
 and flat row ids, which are near-unique, so no key can hold a large share of rows.
+
+A batch usually touches a small share of a large table.  When the batch's distinct
+keys fit the session's broadcast budget (measured, not guessed: one small job counts
+them and their bytes), the stored rows are split by a broadcast semi join and anti
+join: only the touched rows meet the batch in the shuffle, and the untouched rest
+goes straight to the write without moving.  Beyond the budget the whole table is
+ranked in one shuffle instead.
 """
 
 from __future__ import annotations
@@ -32,6 +39,36 @@ def latest_per_key(
     return ranked.filter(F.col(f"{_P}rn") == 1).drop(f"{_P}rn")
 
 
+# Per-key overhead of a broadcast hash relation row beyond the key's own bytes.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def broadcast_budget(spark) -> int:
+    """Bytes a broadcast key set may take: the session's broadcast join threshold."""
+    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def split_by_batch_keys(
+    existing: DataFrame, incoming: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame] | None:
+    """``(touched, untouched)`` stored rows when the batch's key set may be broadcast.
+
+    Returns None when the distinct keys of ``incoming`` exceed the broadcast budget;
+    the caller then ranks the whole table in one shuffle.
+    """
+    budget = broadcast_budget(existing.sparkSession)
+    if budget <= 0:
+        return None
+    keys = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
+    size = keys.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length(F.col(key))), F.lit(0)).alias("bytes")
+    ).first()
+    if int(size["bytes"]) + _ROW_OVERHEAD_BYTES * int(size["n"]) > budget:
+        return None
+    small = F.broadcast(keys)
+    return existing.join(small, key, "left_semi"), existing.join(small, key, "left_anti")
+
+
 def union_evolving(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing on either side are null there.
 
@@ -57,6 +94,11 @@ def merge_latest(
     """
     inst = F.col(instant) if isinstance(instant, str) else instant
     staged_in = incoming.withColumn(f"{_P}ts", inst).withColumn(f"{_P}src", F.lit(0))
+    untouched = None
+    if existing is not None:
+        split = split_by_batch_keys(existing, incoming, key)
+        if split is not None:
+            existing, untouched = split
     if existing is None:
         combined = staged_in
     else:
@@ -75,4 +117,7 @@ def merge_latest(
         key,
         [F.col(f"{_P}ts").desc_nulls_last(), F.col(f"{_P}src").asc(), F.col(f"{_P}h").desc()],
     )
-    return winners.select(*[F.col(f"`{c}`") for c in data_cols])
\ No newline at end of file
+    result = winners.select(*[F.col(f"`{c}`") for c in data_cols])
+    if untouched is not None:
+        result = result.unionByName(untouched, allowMissingColumns=True)
+    return result
\ No newline at end of file

@@ -137,3 +137,26 @@ def test_event_name_counts_follow_the_raw_table(spark, work_dir):
     want = {r["e"]: r["count"] for r in parsed.groupBy("e").count().collect()}
     assert sum(counts.values()) == sum(want.values())
     assert counts == want
+
+
+def test_split_and_whole_table_merges_agree(spark, work_dir):
+    t = tables("sf0.01")
+    queue = spark.read.parquet(f"{t}/queue_messages.parquet")
+    stored_raw = spark.read.parquet(f"{t}/raw_snapshot.parquet")
+    stored_flat = spark.read.parquet(f"{t}/flat_snapshot.parquet")
+    fresh = flat_table.flatten_for(stored_raw, stored_flat)
+
+    def run():
+        raw = raw_table.raw_as_text(raw_table.upsert_raw(stored_raw, queue))
+        flat = flat_table.merge_flat(stored_flat, fresh)
+        return raw.collect(), flat.collect()
+
+    split_raw, split_flat = run()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole_raw, whole_flat = run()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(map(tuple, split_raw), key=str) == sorted(map(tuple, whole_raw), key=str)
+    assert sorted(map(tuple, split_flat), key=str) == sorted(map(tuple, whole_flat), key=str)
