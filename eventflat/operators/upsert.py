@@ -9,8 +9,8 @@ The rank-then-filter shape lets Spark place a ``WindowGroupLimit`` before the sh
 so each key ships at most one candidate per side per partition.  Keys here are message
 and flat row ids, which are near-unique, so no key can hold a large share of rows.
 
-A batch usually touches a small share of a large table.  When the batch's distinct
-keys fit the session's broadcast budget (measured, not guessed: one small job counts
+A batch usually touches a small share of a large table.  When the table is larger
+than the session's broadcast budget and the batch's distinct keys fit in it (measured, not guessed: one small job counts
 them and their bytes), the stored rows are split by a broadcast semi join and anti
 join: only the touched rows meet the batch in the shuffle, and the untouched rest
 goes straight to the write without moving.  Beyond the budget the whole table is
@@ -48,16 +48,23 @@ def broadcast_budget(spark) -> int:
     return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def split_by_batch_keys(
     existing: DataFrame, incoming: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame] | None:
     """``(touched, untouched)`` stored rows when the batch's key set may be broadcast.
 
-    Returns None when the distinct keys of ``incoming`` exceed the broadcast budget;
-    the caller then ranks the whole table in one shuffle.
+    Returns None when the stored table is itself within the broadcast budget, or when
+    the distinct keys of ``incoming`` exceed it; the caller then ranks the whole table
+    in one shuffle.
     """
     budget = broadcast_budget(existing.sparkSession)
-    if budget <= 0:
+    if budget <= 0 or estimated_bytes(existing) <= budget:
+        # A stored table this small costs less to rank whole than to split.
         return None
     keys = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
     size = keys.agg(

@@ -89,6 +89,13 @@ class SnapshotTable:
         fs.write_text(self.spark, f"{self.root}/{_COMMITS}/v{number:06d}.json", json.dumps(record, default=str))
         return path
 
+    def known_rows(self, key: str) -> int | None:
+        """A row count this writer noted for the newest snapshot, if it wrote it."""
+        note = self.last_note
+        if note is None or key not in note or note.get("path") != self.latest_path():
+            return None
+        return int(note[key])
+
     def commit_notes(self) -> list[dict]:
         notes = []
         for name in fs.list_names(self.spark, f"{self.root}/{_COMMITS}"):

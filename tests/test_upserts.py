@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from eventflat.operators.upsert import split_by_batch_keys
 from eventflat.plans import flat_table, queue_reports, raw_table
 from eventflat.sources.landing import delivery_stream, land_deliveries
 from eventflat.sources.tables import SnapshotTable
@@ -144,17 +145,23 @@ def test_split_and_whole_table_merges_agree(spark, work_dir):
     queue = spark.read.parquet(f"{t}/queue_messages.parquet")
     stored_raw = spark.read.parquet(f"{t}/raw_snapshot.parquet")
     stored_flat = spark.read.parquet(f"{t}/flat_snapshot.parquet")
-    fresh = flat_table.flatten_for(stored_raw, stored_flat)
+    # A batch of 500 freshly flattened rows, small against the stored flat table.
+    fresh = flat_table.flatten_for(stored_raw, stored_flat).orderBy("id").limit(500)
 
     def run():
         raw = raw_table.raw_as_text(raw_table.upsert_raw(stored_raw, queue))
         flat = flat_table.merge_flat(stored_flat, fresh)
         return raw.collect(), flat.collect()
 
-    split_raw, split_flat = run()
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The stored tables are about 200 and 260 KB: a 180 KB budget makes them "large"
+    # while the batch key sets still fit, which forces the split path.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(180 * 1024))
+    assert split_by_batch_keys(stored_raw, queue, "message_id") is not None
+    assert split_by_batch_keys(stored_flat, fresh, "id") is not None
     try:
+        split_raw, split_flat = run()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         whole_raw, whole_flat = run()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
