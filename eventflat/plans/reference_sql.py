@@ -2,8 +2,8 @@
 
 Each statement computes a report's answer straight from the tables (registered as
 views named ``queue_messages``, ``raw_snapshot`` and ``flat_snapshot``), sharing no
-code with the Spark jobs, so the tests can compare the two.  Statements assume the
-DuckDB session time zone is UTC.
+code with the Spark jobs, so the tests can compare the two.  Days and times are taken
+in UTC whatever the DuckDB session time zone.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _PARAMS = f"""
 ORACLE_SQL = {
     "stamp_received_at": """
         SELECT DISTINCT message_id, received_at,
-               strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS received_at_text
+               strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS received_at_text
         FROM queue_messages
     """,
     "redelivery_summary": """
@@ -35,7 +35,7 @@ ORACLE_SQL = {
         FROM queue_messages GROUP BY message_id
     """,
     "delivery_latency_by_day": """
-        SELECT CAST(received_at AS DATE) AS day, count(*) AS deliveries,
+        SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS deliveries,
                avg((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS mean_latency_s,
                max((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS max_latency_s
         FROM queue_messages GROUP BY 1
@@ -66,7 +66,7 @@ ORACLE_SQL = {
         FROM queue_messages
     """,
     "new_messages_per_day": """
-        SELECT CAST(first_at AS DATE) AS day, count(*) AS new_ids
+        SELECT CAST(first_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS new_ids
         FROM (SELECT message_id, min(received_at) AS first_at FROM queue_messages
               WHERE message_id NOT IN (SELECT message_id FROM raw_snapshot) GROUP BY message_id)
         GROUP BY 1

@@ -12,7 +12,8 @@ import duckdb
 
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone far from UTC, so statements that forget UTC would fail.
+    con.execute("SET TimeZone='Pacific/Kiritimati'")
     for name in ("queue_messages", "raw_snapshot", "flat_snapshot"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
