@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflat.functions.columns import flat_id, param_value_text, parse_instant
-from eventflat.model import EVENT_FIELDS, ITEM_FIELDS, PARAM_VALUE_SLOTS
+from eventflat.model import EVENT_FIELDS, FLAT_FIXED_COLUMNS, ITEM_FIELDS, PARAM_VALUE_SLOTS
 from eventflat.operators import flatten as fl
 from eventflat.sources.tables import read_table
 
@@ -210,3 +210,21 @@ def flat_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("kept"))
     )
     return both.select("id", change.alias("change"))
+
+
+def param_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parameter key of the stored raw table and the flat column that holds it.
+
+    Keys that clash with a fixed column, or by case with another key, live in a
+    generated column; this lists where every key went, judged against the keys of the
+    raw table together with the stored flat table's parameter columns.  ``stored`` says
+    whether the stored flat table already has that column.
+    """
+    keys = fl.discover_param_keys(_raw(spark, tables_dir))
+    flat_columns = read_table(spark, tables_dir, "flat_snapshot").columns
+    existing = [c for c in flat_columns if c not in set(FLAT_FIXED_COLUMNS)]
+    rows = [
+        (key, name, name != key, name in flat_columns)
+        for key, name in fl.param_columns(keys, existing_columns=existing)
+    ]
+    return spark.createDataFrame(rows, "key string, column_name string, renamed boolean, stored boolean")

@@ -112,3 +112,13 @@ def test_clashing_keys_get_stable_names():
     for key in ("Warehouse", "price", "ID"):
         assert names[key] != key and names[key].startswith(f"param_{key}_")
     assert dict(param_columns(["Warehouse"], existing_columns=["warehouse"]))["Warehouse"] == names["Warehouse"]
+
+
+def test_param_column_names_point_at_flat_columns(spark):
+    t = os.path.join(data_dir(), "sf0.01")
+    names = {r["key"]: r for r in raw_reports.param_column_names(spark, t).collect()}
+    flat = raw_reports.flatten_items(spark, t)
+    assert {r["column_name"] for r in names.values()} == set(flat.columns) - set(FLAT_FIXED_COLUMNS)
+    assert names["warehouse"]["column_name"] == "warehouse" and names["warehouse"]["stored"]
+    assert names["Warehouse"]["renamed"] and not names["Warehouse"]["stored"]
+    assert names["price"]["renamed"] and names["promo.code"]["column_name"] == "promo.code"
