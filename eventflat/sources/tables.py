@@ -96,6 +96,14 @@ class SnapshotTable:
             return None
         return int(note[key])
 
+    def latest_note(self) -> dict | None:
+        """The commit note of the newest snapshot, reading that one note only."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.endswith(".json")]
+        if not names:
+            return None
+        newest = max(names, key=lambda n: int(n[1:-len(".json")]) if n[1:-len(".json")].isdigit() else -1)
+        return json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{newest}"))
+
     def commit_notes(self) -> list[dict]:
         notes = []
         for name in fs.list_names(self.spark, f"{self.root}/{_COMMITS}"):

@@ -167,3 +167,32 @@ def test_split_and_whole_table_merges_agree(spark, work_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sorted(map(tuple, split_raw), key=str) == sorted(map(tuple, whole_raw), key=str)
     assert sorted(map(tuple, split_flat), key=str) == sorted(map(tuple, whole_flat), key=str)
+
+
+def test_event_counts_recover_after_stop_between_writes(spark, work_dir):
+    t = tables("sf0.01")
+    root = f"{work_dir}/counts"
+    land_deliveries(spark.read.parquet(f"{t}/queue_messages.parquet"), f"{root}/landing", 3)
+    seed = spark.read.parquet(f"{t}/raw_snapshot.parquet")
+    table = SnapshotTable(spark, f"{root}/raw")
+    counts = SnapshotTable(spark, f"{root}/counts")
+
+    def run():
+        streaming.stream_raw_ingest(
+            spark, delivery_stream(spark, f"{root}/landing", 1), table, f"{root}/cp", seed=seed, counts=counts
+        )
+
+    run()
+    # Simulate a stop after the last raw write: remove the last counts snapshot's note and
+    # success marker and the last checkpoint commit, so the batch is replayed.
+    last = max(int(n) for n in os.listdir(f"{root}/cp/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{root}/cp/commits/{name}"):
+            os.remove(f"{root}/cp/commits/{name}")
+    newest = max(n for n in os.listdir(f"{root}/counts/_commits") if n.endswith(".json"))
+    os.remove(f"{root}/counts/_commits/{newest}")
+    os.remove(f"{root}/counts/{newest[:-5]}/_SUCCESS")
+    run()
+    got = {r["event_name"]: r["messages"] for r in counts.read().collect()}
+    want = {r["event_name"]: r["messages"] for r in streaming._event_counts(table.read()).collect()}
+    assert got == want
