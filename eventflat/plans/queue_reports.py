@@ -156,7 +156,9 @@ def redelivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message: deliveries, distinct bodies, first and last receipt, top attempt."""
     return _queue(spark, tables_dir).groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("body").alias("bodies"),
+        # Distinct bodies are counted by their SHA-256, so the shuffle carries 64 bytes
+        # per delivery rather than the body text.
+        F.count_distinct(sha256_hex(F.col("body"))).alias("bodies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.max("receive_count").alias("max_receive_count"),
@@ -179,7 +181,7 @@ def conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages delivered with two or more distinct bodies; flags ties at the latest time."""
     per_body = (
         _queue(spark, tables_dir)
-        .groupBy("message_id", "body")
+        .groupBy("message_id", sha256_hex(F.col("body")).alias("body_sha256"))
         .agg(F.max("received_at").alias("body_latest"))
     )
     latest = F.max("body_latest").over(Window.partitionBy("message_id"))
@@ -223,10 +225,11 @@ def top_message_groups(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 def exact_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery rows occurring more than once with every column equal."""
     queue = _queue(spark, tables_dir)
-    grouped = queue.groupBy(*queue.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return grouped.filter(F.col("copies") >= 2).select(
-        "message_id", "received_at", sha256_hex(F.col("body")).alias("body_sha256"), "copies"
-    )
+    # Rows are compared with the body replaced by its SHA-256, which keeps the shuffle
+    # small; equal hashes mean equal bodies.
+    keys = [sha256_hex(F.col(c)).alias("body_sha256") if c == "body" else F.col(c) for c in queue.columns]
+    grouped = queue.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.filter(F.col("copies") >= 2).select("message_id", "received_at", "body_sha256", "copies")
 
 
 def first_receipts(queue: DataFrame) -> DataFrame:
