@@ -24,9 +24,20 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _item_count(items) -> F.Column:
+    """Length of an item list, null elements included; null for a null list."""
     return F.when(items.isNotNull(), F.size(items))
 
 
+def _items_length(items) -> F.Column:
+    """Length of an item list read through one leaf, so the scan loads only ``item_id``.
+
+    Extracting a field from an array of structs keeps one entry per element, null
+    elements included, so the length is the same as the list's.
+    """
+    ids = items.getField("item_id")
+    return F.when(ids.isNotNull(), F.size(ids))
+
+
 def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw record as one JSON line, null fields kept and non-ASCII text as is."""
     raw = _raw(spark, tables_dir)
@@ -41,7 +52,7 @@ def project_event(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id",
         "received_at",
         *[body.getField(f).alias(f) for f in EVENT_FIELDS],
-        _item_count(body.getField("items")).alias("item_count"),
+        _items_length(body.getField("items")).alias("item_count"),
     )
 
 
@@ -172,7 +183,7 @@ def param_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def items_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many stored messages have each number of items (null items count as 0)."""
     items = F.col("body").getField("items")
-    n_items = F.coalesce(_item_count(items), F.lit(0))
+    n_items = F.coalesce(_items_length(items), F.lit(0))
     return _raw(spark, tables_dir).groupBy(n_items.alias("n_items")).agg(F.count(F.lit(1)).alias("messages"))
 
 
