@@ -65,14 +65,17 @@ def indexed_params(items: Column) -> Column:
     Ordered by item position, then parameter position.  ``value`` is the parameter's
     value as text; a null parameter element gives null key and value.
     """
+    # Working on the extracted leaves (one entry per item, null items included) lets the
+    # scan load only item_id and item_params.
+    ids = items.getField("item_id")
     per_item = F.transform(
-        items,
-        lambda x, i: F.transform(
-            F.coalesce(x.getField("item_params"), F.array()),
+        items.getField("item_params"),
+        lambda params, i: F.transform(
+            F.coalesce(params, F.array()),
             lambda p, j: F.struct(
                 i.alias("item_pos"),
                 j.alias("param_pos"),
-                x.getField("item_id").alias("item_id"),
+                F.get(ids, i).alias("item_id"),
                 p.getField("key").alias("key"),
                 param_value_text(p.getField("value")).alias("value"),
             ),

@@ -83,14 +83,10 @@ def explode_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variant_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct four-slot parameter value and its text."""
+    params = F.col("body").getField("items").getField("item_params")
     values = _raw(spark, tables_dir).select(
         F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("body").getField("items"),
-                    lambda x: F.coalesce(x.getField("item_params").getField("value"), F.array()),
-                )
-            )
+            F.flatten(F.transform(params, lambda ps: F.coalesce(ps.getField("value"), F.array())))
         ).alias("v")
     ).filter(F.col("v").isNotNull())
     slots = values.select(*[F.col("v").getField(s).alias(s) for s in PARAM_VALUE_SLOTS]).distinct()
@@ -99,7 +95,10 @@ def variant_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat id of every distinct (message id, item id) pair."""
-    pairs = explode_items(spark, tables_dir).select("message_id", "item_id").distinct()
+    ids = _raw(spark, tables_dir).select(
+        "message_id", F.explode_outer(F.col("body").getField("items").getField("item_id")).alias("item_id")
+    )
+    pairs = ids.distinct()
     return pairs.select("message_id", "item_id", flat_id(F.col("message_id"), F.col("item_id")).alias("id"))
 
 
