@@ -98,6 +98,16 @@ def first_position_per_id(indexed: Column) -> Column:
     )
 
 
+def param_keys(items: Column) -> Column:
+    """Every parameter key of a message's items, nulls kept, in item then parameter order.
+
+    Built from the extracted ``item_params.key`` leaf, so a scan loads only the keys.
+    """
+    return F.flatten(
+        F.transform(items.getField("item_params"), lambda ps: F.coalesce(ps.getField("key"), F.array()))
+    )
+
+
 def discover_param_keys(raw: DataFrame, body: str = "body") -> list[str]:
     """Distinct non-null parameter keys of a raw table, sorted by code point.
 
@@ -105,10 +115,7 @@ def discover_param_keys(raw: DataFrame, body: str = "body") -> list[str]:
     partial aggregate on the executors, so only the key list reaches the driver.
     """
     keys = (
-        raw.select(F.explode(F.flatten(F.transform(
-            F.col(body).getField("items"),
-            lambda x: F.coalesce(x.getField("item_params").getField("key"), F.array()),
-        ))).alias("key"))
+        raw.select(F.explode(param_keys(F.col(body).getField("items"))).alias("key"))
         .filter(F.col("key").isNotNull())
         .distinct()
     )

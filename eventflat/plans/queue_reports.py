@@ -29,6 +29,7 @@ from eventflat.operators.decode import (
     parse_bodies,
     scan_declared_schema,
 )
+from eventflat.operators.flatten import param_keys
 from eventflat.operators.report import top_counts
 from eventflat.operators.sequence import number_rows
 from eventflat.operators.upsert import latest_per_key
@@ -283,12 +284,7 @@ def schema_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = parse_bodies(_queue(spark, tables_dir).select("received_at", "body"))
     keys = F.array_distinct(
         F.filter(
-            F.flatten(
-                F.transform(
-                    F.col("decoded").getField("items"),
-                    lambda x: F.coalesce(x.getField("item_params").getField("key"), F.array()),
-                )
-            ),
+            param_keys(F.col("decoded").getField("items")),
             lambda k: k.isNotNull(),
         )
     )
@@ -345,12 +341,7 @@ def param_keys_of_queue(queue: DataFrame) -> DataFrame:
     decoded = parse_bodies(queue.select("body").distinct())
     return decoded.select(
         F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("decoded").getField("items"),
-                    lambda x: F.coalesce(x.getField("item_params").getField("key"), F.array()),
-                )
-            )
+            param_keys(F.col("decoded").getField("items"))
         ).alias("key")
     ).filter(F.col("key").isNotNull()).distinct()
 
@@ -360,12 +351,7 @@ def param_key_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_snapshot")
     raw_keys = raw.select(
         F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("body").getField("items"),
-                    lambda x: F.coalesce(x.getField("item_params").getField("key"), F.array()),
-                )
-            )
+            param_keys(F.col("body").getField("items"))
         ).alias("key")
     ).filter(F.col("key").isNotNull())
     keys = raw_keys.union(param_keys_of_queue(_queue(spark, tables_dir))).distinct()
