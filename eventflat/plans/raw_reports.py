@@ -147,15 +147,17 @@ def duplicate_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def param_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parameter key: occurrences, distinct ids, and which value slots are filled."""
     raw = _raw(spark, tables_dir)
+    items = F.col("body").getField("items")
+    ids = items.getField("item_id")
     exploded = raw.select(
         "message_id",
         F.explode(
             F.flatten(
                 F.transform(
-                    F.col("body").getField("items"),
-                    lambda x: F.transform(
-                        F.coalesce(x.getField("item_params"), F.array()),
-                        lambda p: F.struct(x.getField("item_id").alias("item_id"), p.alias("p")),
+                    items.getField("item_params"),
+                    lambda ps, i: F.transform(
+                        F.coalesce(ps, F.array()),
+                        lambda p: F.struct(F.get(ids, i).alias("item_id"), p.alias("p")),
                     ),
                 )
             )
