@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLAB_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -71,12 +71,12 @@ class PrefixHash:
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
         if len(_powers[0]) < n:
-            for i, factor in enumerate((_BASE, _BASE_INVERSE)):
+            for i, factor in enumerate((BASE, BASE_INVERSE)):
                 steps = np.full(max(n, SLAB_BYTES + 1), factor, np.uint64)
                 steps[0] = 1
                 _powers[i] = np.cumprod(steps, dtype=np.uint64)
         self.sums = np.zeros(n, np.uint64)
-        np.cumsum(_CODES[data] * _powers[0][: n - 1], dtype=np.uint64, out=self.sums[1:])
+        np.cumsum(CODES[data] * _powers[0][: n - 1], dtype=np.uint64, out=self.sums[1:])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * _powers[1][starts])
