@@ -90,11 +90,7 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, se
     by = [F.col(f"`{k}`") for k in keys]
     n_parts = 1 + df.count() // PART_ROWS
     rows = df.withColumns(
-        {
-            "_part": F.floor(_unit(seed, *by) * n_parts).cast("int"),
-            "_first": F.xxhash64(F.lit(seed + 1), *by),
-            "_second": _unit(seed + 2, *by),
-        }
+        {"_part": F.floor(_unit(seed, *by) * n_parts).cast("int"), "_hash": F.xxhash64(F.lit(seed + 1), *by)}
     )
     # One count for each part reaches the driver.
     sizes = sorted(tuple(r) for r in rows.groupBy("_part").count().collect())
@@ -103,9 +99,15 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, se
         [(part, list(accumulate(sent))) for (part, _), sent in zip(sizes, matrix, strict=True)],
         "_part int, _bounds array<long>",
     )
+    # Copies of a row are numbered, so that they part like other rows.
+    copy = F.row_number().over(Window.partitionBy("_part", "_hash").orderBy(*by))
     place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", *by))
     dealt = (
-        rows.withColumn("_place", place)
+        rows.repartition("_part")
+        .withColumn("_copy", copy)
+        .withColumn("_first", F.xxhash64("_hash", "_copy"))
+        .withColumn("_second", _unit(seed + 2, F.col("_hash"), F.col("_copy")))
+        .withColumn("_place", place)
         .join(F.broadcast(bounds), "_part")
         .withColumn("shard", F.size(F.filter("_bounds", lambda b: b < F.col("_place"))))
         .withColumn("_block", F.floor(F.col("_second") * (1 + n_parts // shards)).cast("int"))
