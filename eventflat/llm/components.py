@@ -15,6 +15,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcast if it is counted to have at most ``limit`` rows.
+
+    For narrow tables that are joined with whole texts: below the limit, the texts needn't move.
+    Beyond it, the join shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the least node it knows."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

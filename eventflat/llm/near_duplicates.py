@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflat.llm.components import components, stored
+from eventflat.llm.components import broadcast_if_small, components, stored
 from eventflat.llm.text_arrays import BLANK, LOWER, PrefixHash, mix, slabs, words
 
 SHINGLE_WORDS = 5
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ).alias("block"),
     )
     links = (
-        docs.join(placed, "doc_id")
+        docs.join(broadcast_if_small(placed), "doc_id")
         .groupBy("component", "block")
         .applyInPandas(lambda group: _links(group), "a long, b long")
     )
@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of near-duplicates; rows without doc_id all stay."""
-    keep = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keep = stored(near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct(), "kept")
+    one = docs.join(broadcast_if_small(keep), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
