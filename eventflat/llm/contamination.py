@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflat.llm.components import broadcast_if_small, stored
 from eventflat.llm.text_arrays import LOWER, PrefixHash, byte_set, row_key, slabs, words
 
 WINDOW_WORDS = 13
@@ -208,7 +209,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark items cover to a twentieth or more."""
     hits = benchmark_hits(docs, benchmark)
     gone = hits.where(is_contaminated(F.size("hit"), F.col("n_words"))).select(F.col("row").alias("_row")).distinct()
-    return docs.join(gone, row_key() == F.col("_row"), "left_anti")
+    return docs.join(broadcast_if_small(stored(gone, "contaminated")), row_key() == F.col("_row"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflat.llm.components import stored
+from eventflat.llm.components import broadcast_if_small, stored
 from eventflat.llm.text_arrays import row_key
 
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -100,8 +100,9 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     repeat both doc_id and text are taken alike.
     """
     taken = mix_sources(docs, seed).where("taken > 0").groupBy("row").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    taken = broadcast_if_small(stored(taken.withColumnRenamed("row", "_row"), "taken"))
     copies = F.expr("sequence(1, cast(ceil(_taken / _size) as int))")
-    rows = docs.withColumn("_row", row_key()).join(taken.withColumnRenamed("row", "_row"), "_row")
+    rows = docs.withColumn("_row", row_key()).join(taken, "_row")
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     words = F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     text = F.when(left < F.col("_size"), F.array_join(F.slice(words, 1, left.cast("int")), " ")).otherwise(F.col("text"))

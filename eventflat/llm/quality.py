@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflat.llm.components import stored
+from eventflat.llm.components import broadcast_if_small, stored
 from eventflat.llm.text_arrays import row_key, slabs
 
 ORDER = 5
@@ -150,6 +150,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Texts under five bytes, null included, have no perplexity and are kept, as is everything if nothing is trusted.
     """
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
+    trusted = broadcast_if_small(trusted)
     model = docs.sparkSession.sparkContext.broadcast(train(docs.join(trusted, "doc_id", "left_semi")))
     rows = docs.select(
         row_key().alias("row"),
@@ -196,7 +197,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the model rejects."""
     rejected = score_quality(docs, labels).where("not kept").select(F.col("row").alias("_row")).distinct()
-    return docs.join(rejected, row_key() == F.col("_row"), "left_anti")
+    return docs.join(broadcast_if_small(rejected), row_key() == F.col("_row"), "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
