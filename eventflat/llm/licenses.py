@@ -73,7 +73,12 @@ def train(docs: DataFrame):
     # One paragraph of each text, drawn by hash; the smallest hashes make the sample.
     lines = F.filter(F.split("text", "[\\r\\n]+"), lambda p: ~_has_anchor(p) & (F.trim(p) != ""))
     one = F.get(lines, F.pmod(F.xxhash64("text"), F.greatest(F.size(lines), F.lit(1))).cast("int"))
-    drawn = docs.select(F.xxhash64("text").alias("drawn"), "text").where("text is not null").orderBy("drawn").limit(SAMPLE_PARAGRAPHS)
+    # Only hashes below twice the sample's share are ordered.
+    highest = int((1 << 63) * min(1.0, 2 * SAMPLE_PARAGRAPHS / max(1, docs.count())))
+    drawn = docs.select(F.shiftrightunsigned(F.xxhash64("text"), 1).alias("drawn"), "text").where(
+        F.col("text").isNotNull() & (F.col("drawn") <= highest - 1)
+    )
+    drawn = drawn.orderBy("drawn").limit(SAMPLE_PARAGRAPHS)
     other = drawn.select(one.alias("line")).where("line is not null").select(F.lit(OTHER).alias("family"), normal_words(F.col("line")).alias("words"))
     # Without any documents one empty example still gives the class.
     empty = spark.range(1).select(F.lit(OTHER).alias("family"), F.array().cast("array<string>").alias("words"))
