@@ -29,8 +29,8 @@ _NOT_OBJECT = "__eventflat_not_object__"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _PROBE_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_NOT_OBJECT)
 
-# Probe schema: a variant field never fails to convert, so the corrupt-record field is
-# set exactly when the body is not a JSON object.
+# Probe schema: with repeated keys allowed, a variant field takes any JSON value, so the
+# corrupt-record field is set exactly when the body is not a JSON object.
 _ITEMS_AS_VARIANT = T.StructType([
     T.StructField("items", T.VariantType()),
     T.StructField(_NOT_OBJECT, T.StringType()),
@@ -55,17 +55,24 @@ def _c(name: str) -> Column:
     return F.col(f"`{_P}{name}`")
 
 
-def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+def _keep_repeated_keys(df: DataFrame) -> None:
+    """Let variants hold objects that repeat a key, the last value winning, as typed reads do."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_bodies(df: DataFrame, body: str = "body", scanned: bool = True) -> DataFrame:
     """Add the decoded body and its diagnostics to every row.
 
     Adds ``decoded`` (struct of the body schema, null when the body is not a JSON
     object), ``items_form`` (one of the ``FORM_*`` values) and ``corrupt_body`` (the
     body text when the body is not an object, or its items string decodes to neither
-    null nor a list).
+    null nor a list).  Pass ``scanned=False`` for a frame that comes out of a shuffle; only a
+    plain scan is spread over more cores.
     """
+    _keep_repeated_keys(df)
     b = F.col(body)
     staged = (
-        spread(df).withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS))
+        (spread(df) if scanned else df).withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS))
         .withColumn(
             f"{_P}is_object",
             _c("probe").isNotNull() & _c("probe").getField(_NOT_OBJECT).isNull(),
@@ -115,6 +122,7 @@ def scan_declared_schema(df: DataFrame, body: str = "body") -> DataFrame:
     a JSON array of objects (null elements included), else null.  Bodies that are not
     JSON objects give nulls.
     """
+    _keep_repeated_keys(df)
     b = F.col(body)
     staged = df.withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS)).withColumn(
         f"{_P}typed", F.from_json(b, BODY_SCHEMA, JSON_OPTIONS)
@@ -127,14 +135,14 @@ def scan_declared_schema(df: DataFrame, body: str = "body") -> DataFrame:
     return staged.select(*[c for c in df.columns], *cols)
 
 
-def to_raw_records(deliveries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def to_raw_records(deliveries: DataFrame, keep: list[str] | None = None, scanned: bool = True) -> DataFrame:
     """Queued deliveries to raw records: message id, receipt text, decoded body, corrupt text.
 
     Keeps ``received_ts`` (the receipt instant) for ordering upserts, and the columns
     named in ``keep``.
     """
     keep = list(keep or [])
-    parsed = parse_bodies(deliveries.select("message_id", "received_at", "body", *keep))
+    parsed = parse_bodies(deliveries.select("message_id", "received_at", "body", *keep), scanned=scanned)
     return parsed.select(
         *keep,
         "message_id",

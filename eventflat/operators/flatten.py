@@ -17,6 +17,7 @@ whose result returns to the driver.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,6 @@ from eventflat.functions.columns import flat_id, param_value_text
 from eventflat.operators.parallelism import spread
 from eventflat.model import EVENT_FIELDS, FLAT_FIXED_COLUMNS, ITEM_FIELDS
 
-# Upper bound on distinct parameter keys turned into columns, like Spark's pivot limit.
-MAX_PARAM_COLUMNS = 10_000
-
 _FIXED_LOWER = {name.lower() for name in FLAT_FIXED_COLUMNS}
 
 _P = "__eventflat_flat_"
@@ -119,10 +117,7 @@ def discover_param_keys(raw: DataFrame, body: str = "body") -> list[str]:
         .filter(F.col("key").isNotNull())
         .distinct()
     )
-    found = [row["key"] for row in keys.limit(MAX_PARAM_COLUMNS + 1).collect()]
-    if len(found) > MAX_PARAM_COLUMNS:
-        raise ValueError(f"more than {MAX_PARAM_COLUMNS} distinct parameter keys; refusing to pivot")
-    return sorted(found)
+    return sorted(row["key"] for row in keys.collect())
 
 
 # --- column names for parameter keys ---------------------------------------------------
@@ -159,10 +154,30 @@ def param_columns(keys: list[str], existing_columns: list[str] | None = None) ->
     Names already used by ``existing_columns`` (a stored table's parameter columns) count
     as keys when deciding case clashes, so a later spelling cannot collide with them.
     """
-    pool = set(keys) | set(existing_columns or [])
+    pool = set(keys) | {key_of_column(c) for c in existing_columns or []}
     return [(key, param_column_name(key, pool)) for key in keys]
 
 
+def key_of_column(column: str) -> str:
+    """The parameter key that a column holds, renamed or not."""
+    renamed = re.fullmatch(r"param_(.*)_([0-9a-f]{8})", column, re.DOTALL)
+    if renamed and param_column_name(renamed[1], {renamed[1], renamed[1].lower(), renamed[1].upper()}) == column:
+        return renamed[1]
+    return column
+
+
+def keep_spellings_apart(existing: DataFrame, incoming_columns: list[str]) -> DataFrame:
+    """``existing`` with the columns renamed that now clash with another spelling of their key.
+
+    Spark matches columns without regard to case, so a stored ``Gift Note`` would otherwise
+    take the values of a new key ``gift note``.
+    """
+    stored = [c for c in existing.columns if c.lower() not in _FIXED_LOWER]
+    keys = {key_of_column(c) for c in [*stored, *incoming_columns]}
+    names = {c: param_column_name(c, keys) for c in stored if key_of_column(c) == c}
+    return existing.select(*[F.col(quote(c)).alias(names.get(c, c)) for c in existing.columns])
+
+
 # --- the flatten ----------------------------------------------------------------------
 
 def _message_rows(raw: DataFrame, body: str) -> DataFrame:

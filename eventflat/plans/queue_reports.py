@@ -338,7 +338,7 @@ def approx_distinct_messages_per_day(spark: SparkSession, tables_dir: str) -> Da
 
 def param_keys_of_queue(queue: DataFrame) -> DataFrame:
     """Distinct non-null parameter keys of the decoded queued deliveries."""
-    decoded = parse_bodies(queue.select("body").distinct())
+    decoded = parse_bodies(queue.select("body").distinct(), scanned=False)
     return decoded.select(
         F.explode(
             param_keys(F.col("decoded").getField("items"))

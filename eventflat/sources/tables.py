@@ -5,11 +5,14 @@ A table that is rewritten by an upsert lives in a folder of numbered snapshots::
     <table>/v000001/   part files + _SUCCESS
     <table>/v000002/   ...
     <table>/_commits/v000002.json
+    <table>/_marks/v000002.json
 
 A writer always creates the next number, so a crash mid-write leaves an incomplete
 folder that readers skip (they take the newest folder holding ``_SUCCESS``) and the
 previous snapshot stays readable.  The commit note is written after the data commit
-and is what marks the input of that run as consumed.  One writer per table.
+and is what marks the input of that run as consumed.  A mark, which names that input, is
+written before the data, so it counts from the moment that the snapshot is complete.  One
+writer per table.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from eventflat.sources import fs
 _VERSION = re.compile(r"^v(\d{6,})$")
 _SUCCESS = "_SUCCESS"
 _COMMITS = "_commits"
+_MARKS = "_marks"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -72,21 +76,50 @@ class SnapshotTable:
         current = self.read()
         return current if current is not None else seed
 
-    def write(self, df: DataFrame, note=None) -> str:
+    def read_before(self, version: int, seed: DataFrame | None) -> DataFrame | None:
+        """The complete snapshot before ``version``, or ``seed`` when that was the first."""
+        earlier = [v for v in self.complete_versions() if v < version]
+        return self.read_version(earlier[-1]) if earlier else seed
+
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v{version:06d}")
+
+    def marked_version(self, mark: dict) -> int | None:
+        """The complete snapshot written for ``mark``, if there is one.
+
+        A replayed input is the newest of its ``stream``, so the search ends at that stream's newest mark.
+        """
+        names = set(fs.list_names(self.spark, f"{self.root}/{_MARKS}"))
+        for version in reversed(self.complete_versions()):
+            if f"v{version:06d}.json" not in names:
+                continue
+            found = json.loads(fs.read_text(self.spark, f"{self.root}/{_MARKS}/v{version:06d}.json"))
+            if found["stream"] == mark["stream"]:
+                return version if found == mark else None
+        return None
+
+    def has_note(self, version: int) -> bool:
+        return fs.exists(self.spark, f"{self.root}/{_COMMITS}/v{version:06d}.json")
+
+    def write_note(self, version: int, note: dict) -> None:
+        record = {"version": version, "path": f"{self.root}/v{version:06d}", **note}
+        self.last_note = record
+        fs.write_text(self.spark, f"{self.root}/{_COMMITS}/v{version:06d}.json", json.dumps(record, default=str))
+
+    def write(self, df: DataFrame, note=None, mark: dict | None = None) -> str:
         """Write ``df`` as the next snapshot and return its path.
 
         The commit note lands only after Spark's job commit has written ``_SUCCESS``.
         ``note`` is a dict, or a function returning one that is called after the write
-        (for counts of what was written).
+        (for counts of what was written).  ``mark`` names the input: its ``stream`` and batch.
         """
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         path = f"{self.root}/v{number:06d}"
+        if mark:
+            fs.write_text(self.spark, f"{self.root}/{_MARKS}/v{number:06d}.json", json.dumps(mark))
         df.write.mode("errorifexists").parquet(path)
-        record = {"version": number, "path": path}
-        record.update((note() if callable(note) else note) or {})
-        self.last_note = record
-        fs.write_text(self.spark, f"{self.root}/{_COMMITS}/v{number:06d}.json", json.dumps(record, default=str))
+        self.write_note(number, (note() if callable(note) else note) or {})
         return path
 
     def known_rows(self, key: str) -> int | None:

@@ -116,7 +116,18 @@ def test_token_classes(token, kind, value):
     assert kv_payload.classify_token(token) == (kind, value)
 
 
-def test_split_ignores_bracket_kinds_and_can_go_negative():
-    assert kv_payload.split_members("a, (b, c], d") == ["a", "(b, c]", "d"]
-    assert kv_payload.split_members("x), y, z") == ["x), y, z"]
-    assert kv_payload.split_members("a, , b, ") == ["a", "", "b"]
+def test_commas_split_at_depth_zero_only():
+    assert kv_payload.leaf_tokens("[a, (b, c], d]") == ["a", "(b, c]", "d"]
+    assert kv_payload.leaf_tokens("[x), y, z]") == ["x), y, z"]
+    assert kv_payload.leaf_tokens("[a, , b, ]") == ["a", "", "b"]
+
+
+def test_replaced_values_are_no_tokens():
+    assert kv_payload.leaf_tokens("[{a=1, b=[2, 3], a=4}]") == ["4", "2", "3"]
+    assert kv_payload.leaf_tokens("plain") == []
+
+
+def test_deep_nesting_decodes():
+    deep = "[" * 20_000 + "x" + "]" * 20_000
+    assert kv_payload.leaf_tokens(deep) == ["x"]
+    assert kv_payload.payload_to_json(deep).count("[") == 20_000

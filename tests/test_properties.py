@@ -16,7 +16,7 @@ from .conftest import tables
 # Text that the [{key=value}] form can carry unchanged: no separators, brackets or
 # '=', no surrounding space, and not a null marker, boolean or Python number.
 _SAFE = st.text(alphabet="abcdefghijklmnopqrstuvwxyzÁñ東-_:/", min_size=1, max_size=12).filter(
-    lambda s: kv_payload.parse_scalar(s) == s
+    lambda s: kv_payload.read_scalar(s) == s
 )
 _ITEM = st.fixed_dictionaries(
     {"item_id": _SAFE, "item_name": _SAFE},
