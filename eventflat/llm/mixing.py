@@ -28,7 +28,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """From 0.1 for text of symbols and digits alone to 1 for plain prose."""
     plain = F.length(F.translate(text, "#$%&*|!<>{}[]=_~^@/\\0123456789", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(plain / F.length(text), F.lit(1.0)))
+    return F.greatest(F.lit(0.1), F.coalesce(F.try_divide(plain, F.length(text)), F.lit(1.0)))
 
 
 def source_targets(
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
         starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))
     )
     target = F.round("target").cast("long")
-    epochs = F.coalesce(F.floor(target / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
     room = target - epochs * F.col("source_size") - (F.col("start") + F.col("through") - F.col("size"))
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", room))
     return placed.select("row", "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))

@@ -1,10 +1,11 @@
 """Text quality by the perplexity of an n-gram model.
 
-An interpolated modified Kneser-Ney model over five bytes is trained on all trusted documents.
+An interpolated modified Kneser-Ney model over five bytes is trained on trusted documents.
 Its counts are summed and joined as DataFrames.  The result is folded into tables of fixed
 size, whatever the corpus: 32 MB of costs, one byte for each hashed n-gram, which every task
 scores with.  A document is rejected when the model finds it less likely, for each byte, than
-nearly all trusted text of its language.
+nearly all trusted text of its language.  A fifth of the trusted documents set that limit and are kept from
+training, since a model finds text that it has seen too likely.
 """
 
 from __future__ import annotations
@@ -150,8 +151,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Texts under five bytes, null included, have no perplexity and are kept, as is everything if nothing is trusted.
     """
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    trusted = broadcast_if_small(trusted)
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.join(trusted, "doc_id", "left_semi")))
+    judges = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    teaching, judging = (broadcast_if_small(trusted.where(part)) for part in (~judges, judges))
+    model = docs.sparkSession.sparkContext.broadcast(train(docs.join(teaching, "doc_id", "left_semi")))
     rows = docs.select(
         row_key().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -162,7 +164,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores = stored(
         rows.mapInArrow(lambda b: _score(b, model), "row long, doc_id long, lang string, n_scored long, cost double"), "scores"
     )
-    known = scores.join(trusted, "doc_id", "left_semi").where("n_scored > 0")
+    known = scores.join(judging, "doc_id", "left_semi").where("n_scored > 0")
     overall = known.agg((F.sum("cost") / F.sum("n_scored")).alias("mean")).first()["mean"]
     if overall is None:
         return scores.select(

@@ -150,15 +150,23 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _every_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, start, window) for every window around the anchors of very large groups."""
+    """(row, start, offset, window) for every window around the anchors of very large groups.
+
+    A window appears once for each anchor in it, each time at another offset.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
         row, place = batch.column("row").to_numpy(), batch.column("place").to_numpy()
         for offset, has, hashes in _window_hashes(batch.column("before").to_numpy(), batch.column("context").to_pylist()):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row[has]), pa.array(place[has] + offset), pa.array(hashes.view(np.int64))],
-                names=["row", "start", "window"],
+                [
+                    pa.array(row[has]),
+                    pa.array(place[has] + offset),
+                    pa.array(np.full(len(has), offset)),
+                    pa.array(hashes.view(np.int64)),
+                ],
+                names=["row", "start", "offset", "window"],
             )
 
 
@@ -225,10 +233,10 @@ def remove_repeated_passages(docs: DataFrame, group_rows: int = GROUP_ROWS) -> D
     )
     large = repeated.where(F.col("n") > group_rows)
     if not large.isEmpty():
-        windows = surroundings(large).mapInArrow(_every_window, "row long, start long, window long")
-        again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+        windows = surroundings(large).mapInArrow(_every_window, "row long, start long, offset long, window long")
+        again = windows.groupBy("window", "offset").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         spans = spans.unionByName(
-            windows.join(again, "window").select("row", "start", (F.col("start") + WINDOW).alias("end")).distinct()
+            windows.join(again, ["window", "offset"]).select("row", "start", (F.col("start") + WINDOW).alias("end")).distinct()
         )
     found = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     return texts.join(found, "row", "left").mapInArrow(
