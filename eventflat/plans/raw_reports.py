@@ -8,7 +8,7 @@ one flat id belong to one message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflat.functions.columns import flat_id, param_value_text, parse_instant
@@ -144,6 +144,22 @@ def duplicate_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def param_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differing values of one parameter among items that share an id; flattening keeps the first."""
+    params = fl.explode_params(_raw(spark, tables_dir)).where("key is not null and value is not null")
+    values = params.groupBy("id", "message_id", "key", "value").agg(
+        F.count(F.lit(1)).alias("params"), F.min(F.struct("item_pos", "param_pos")).alias("first")
+    )
+    # One id comes from one message, so a window holds a message's values at most.
+    same = Window.partitionBy("id", "key")
+    return (
+        values.withColumn("values", F.count(F.lit(1)).over(same))
+        .withColumn("kept", F.col("first") == F.min("first").over(same))
+        .where("values > 1")
+        .select("id", "key", "value", "message_id", "params", "kept")
+    )
+
+
 def param_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parameter key: occurrences, distinct ids, and which value slots are filled."""
     raw = _raw(spark, tables_dir)
