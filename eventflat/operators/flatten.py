@@ -35,7 +35,7 @@ def _c(name: str) -> Column:
     return F.col(f"`{_P}{name}`")
 
 
-# Column of :func:`item_rows` holding the parameters pooled for the row's flat id.
+# Column of :func:`item_rows` holding the row's parameters, a map from key to value text.
 POOLED_PARAMS_NAME = f"{_P}my_params"
 
 
@@ -82,18 +82,12 @@ def indexed_params(items: Column) -> Column:
     return F.flatten(per_item)
 
 
-def first_position_per_id(indexed: Column) -> Column:
-    """Keep, for each item id (nulls count as one id), only its lowest position.
+def starts_run(ordered: Column, field: str):
+    """Tells whether an element of a sorted array differs in ``field`` from the one before it.
 
-    Sorting by ``(item_id, item_pos)`` makes the first element of each id run the
-    winner, so this is O(n log n) in the number of items of the message.
+    ``ordered`` must be a column, not an expression, or it would be sorted for every element.
     """
-    ordered = F.array_sort(indexed)
-    return F.filter(
-        ordered,
-        lambda e, i: (i == 0)
-        | ~F.get(ordered, i - 1).getField("item_id").eqNullSafe(e.getField("item_id")),
-    )
+    return lambda e, i: (i == 0) | ~F.get(ordered, i - 1).getField(field).eqNullSafe(e.getField(field))
 
 
 def param_keys(items: Column) -> Column:
@@ -180,47 +174,63 @@ def keep_spellings_apart(existing: DataFrame, incoming_columns: list[str]) -> Da
 
 # --- the flatten ----------------------------------------------------------------------
 
-def _message_rows(raw: DataFrame, body: str) -> DataFrame:
-    """One row per message with event fields, indexed items and pooled parameters."""
+def item_rows(raw: DataFrame, body: str) -> DataFrame:
+    """One row per flat id, with the winning item and a map of the parameters pooled for its id.
+
+    Items are sorted by id and cut into one array per id before the explode, so each row
+    carries only its own items and the work grows with items and parameters, not their product.
+    The map holds every key of the id with its first non-null value.
+    """
     b = F.col(body)
-    items = b.getField("items")
-    return spread(raw).select(
-        "message_id",
-        "received_at",
-        *[b.getField(f).alias(f) for f in EVENT_FIELDS],
-        first_position_per_id(indexed_items(items)).alias(f"{_P}winners"),
-        F.filter(indexed_params(items), lambda p: p.getField("key").isNotNull()).alias(f"{_P}params"),
+    ordered, first, own, given = _c("ordered"), _c("first"), _c("own"), _c("given")
+    new_id, new_key = starts_run(ordered, "item_id"), starts_run(given, "key")
+    messages = (
+        spread(raw)
+        .select(
+            "message_id",
+            "received_at",
+            *[b.getField(f).alias(f) for f in EVENT_FIELDS],
+            F.sort_array(indexed_items(b.getField("items"))).alias(f"{_P}ordered"),
+        )
+        .withColumn(
+            f"{_P}first",
+            F.filter(F.transform(ordered, lambda e, i: F.when(new_id(e, i), i)), lambda i: i.isNotNull()),
+        )
     )
-
-
-def item_rows(raw: DataFrame, body: str) -> DataFrame:
-    """One row per flat id, with the winning item and the parameters pooled for its id."""
-    exploded = _message_rows(raw, body).select(
-        "message_id",
-        "received_at",
-        *EVENT_FIELDS,
-        F.explode_outer(f"{_P}winners").alias(f"{_P}w"),
-        f"{_P}params",
+    per_id = F.transform(
+        first, lambda start, n: F.slice(ordered, start + 1, F.coalesce(F.get(first, n + 1), F.size(ordered)) - start)
     )
-    w = _c("w")
-    return exploded.select(
-        flat_id(F.col("message_id"), w.getField("item_id")).alias("id"),
-        "message_id",
-        "received_at",
-        *EVENT_FIELDS,
-        w.getField("item_pos").alias("item_pos"),
-        *[w.getField("item").getField(f).alias(f) for f in ITEM_FIELDS],
-        F.filter(_c("params"), lambda p: p.getField("item_id").eqNullSafe(w.getField("item_id"))).alias(
-            POOLED_PARAMS_NAME
+    params = F.filter(
+        F.flatten(F.transform(own, lambda x: F.coalesce(x.getField("item").getField("item_params"), F.array()))),
+        lambda p: p.getField("key").isNotNull(),
+    )
+    texts = F.transform(
+        params, lambda p: F.struct(p.getField("key").alias("key"), param_value_text(p.getField("value")).alias("value"))
+    )
+    # Sorted so that each key's first non-null value leads its run.
+    ranked = F.transform(
+        texts,
+        lambda p, i: F.struct(
+            p.getField("key").alias("key"), p.getField("value").isNull().alias("empty"), i.alias("pos"), p.getField("value").alias("value")
         ),
     )
-
-
-def first_value(params: Column, key: str) -> Column:
-    """First non-null value of ``key`` among an id's pooled parameters."""
-    return F.get(
-        F.filter(params, lambda p: (p.getField("key") == F.lit(key)) & p.getField("value").isNotNull()), 0
-    ).getField("value")
+    leaders = F.transform(
+        F.filter(given, lambda p, i: new_key(p, i)), lambda p: F.struct(p.getField("key"), p.getField("value"))
+    )
+    winner = F.get(own, F.lit(0))
+    return (
+        messages.select("message_id", "received_at", *EVENT_FIELDS, F.explode_outer(per_id).alias(f"{_P}own"))
+        .withColumn(f"{_P}given", F.sort_array(ranked))
+        .select(
+            flat_id(F.col("message_id"), winner.getField("item_id")).alias("id"),
+            "message_id",
+            "received_at",
+            *EVENT_FIELDS,
+            winner.getField("item_pos").alias("item_pos"),
+            *[winner.getField("item").getField(f).alias(f) for f in ITEM_FIELDS],
+            F.map_from_entries(leaders).alias(POOLED_PARAMS_NAME),
+        )
+    )
 
 
 def flatten_items(
@@ -240,7 +250,7 @@ def flatten_items(
     rows = item_rows(raw, body)
     params = F.col(f"`{POOLED_PARAMS_NAME}`")
     cols = [F.col(quote(c)) for c in FLAT_FIXED_COLUMNS]
-    cols += [first_value(params, key).alias(name) for key, name in param_columns(keys, existing_columns)]
+    cols += [params.getItem(key).alias(name) for key, name in param_columns(keys, existing_columns)]
     return rows.select(*cols)
 
 
@@ -250,7 +260,7 @@ def pivot_params(raw: DataFrame, keys: list[str] | None = None, body: str = "bod
         keys = discover_param_keys(raw, body)
     rows = item_rows(raw, body).filter(F.size(F.col(f"`{POOLED_PARAMS_NAME}`")) > 0)
     params = F.col(f"`{POOLED_PARAMS_NAME}`")
-    return rows.select("id", *[first_value(params, key).alias(name) for key, name in param_columns(keys)])
+    return rows.select("id", *[params.getItem(key).alias(name) for key, name in param_columns(keys)])
 
 
 def explode_items(raw: DataFrame, body: str = "body") -> DataFrame:

@@ -103,18 +103,9 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_param_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per flat id and key, the first non-null value by item, then parameter, position.
-
-    Resolved inside each id's row: the id's pooled parameters are reduced to one
-    entry per distinct key, so no shuffle is needed.
-    """
+    """Per flat id and key, the first non-null value by item, then parameter, position."""
     rows = fl.item_rows(_raw(spark, tables_dir), "body")
-    params = F.col(f"`{fl.POOLED_PARAMS_NAME}`")
-    keys = F.array_distinct(F.transform(params, lambda p: p.getField("key")))
-    firsts = F.transform(keys, lambda k: F.struct(k.alias("key"), fl.first_value(params, k).alias("value")))
-    return rows.select("id", F.explode(firsts).alias("kv")).select(
-        "id", F.col("kv.key").alias("key"), F.col("kv.value").alias("value")
-    )
+    return rows.select("id", F.explode(f"`{fl.POOLED_PARAMS_NAME}`").alias("key", "value"))
 
 
 def pivot_params(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,8 +196,13 @@ def items_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fresh_ids(raw: DataFrame) -> DataFrame:
-    """``(id, message_id, received_at)`` of the raw table flattened, one row per id."""
-    return fl.item_rows(raw, "body").select("id", "message_id", "received_at")
+    """``(id, message_id, received_at)`` of the raw table flattened, one row per id.
+
+    Only the ``item_id`` leaf of the items is read.
+    """
+    ids = F.array_distinct(F.col("body").getField("items").getField("item_id"))
+    rows = raw.select("message_id", "received_at", F.explode_outer(ids).alias("item_id"))
+    return rows.select(flat_id(F.col("message_id"), F.col("item_id")).alias("id"), "message_id", "received_at")
 
 
 def orphan_flat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
