@@ -83,7 +83,7 @@ def _raw_map(df):
 def test_stream_equals_batch_and_survives_replay(spark, work_dir):
     t = tables("sf0.01")
     batch = _raw_map(raw_table.ingest_messages_to_raw(spark, t, work_dir=f"{work_dir}/batch"))
-    streamed = _raw_map(streaming.stream_ingest_messages(spark, t, work_dir=f"{work_dir}/stream", files=5))
+    streamed = _raw_map(streaming.stream_ingest_messages(spark, t, work_dir=f"{work_dir}/stream", polls=5))
     assert set(streamed) == set(batch)
     # Receipt times always agree; bodies may differ only between equal-time copies.
     assert {m: v[0] for m, v in streamed.items()} == {m: v[0] for m, v in batch.items()}
@@ -119,7 +119,7 @@ def test_restart_from_checkpoint_equals_uninterrupted(spark, work_dir):
 
 def test_stream_flatten_equals_batch_flatten(spark, work_dir):
     t = tables("sf0.01")
-    streamed = streaming.stream_flatten_upsert(spark, t, work_dir=f"{work_dir}/s", files=3)
+    streamed = streaming.stream_flatten_upsert(spark, t, work_dir=f"{work_dir}/s", polls=3)
     queue = spark.read.parquet(f"{t}/queue_messages.parquet")
     decoded = raw_table.upsert_raw(None, queue)
     seed = spark.read.parquet(f"{t}/flat_snapshot.parquet")
