@@ -94,24 +94,26 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     linked = matched(parsed, exact, {**keys, "quoted": "quoted_before"}, "near")
     linked = matched(linked, loose, keys, "far").withColumn("parent", F.coalesce("near", "far"))
     linked = stored(linked.select("conversation", "message", "role", "text", "parent"), "links")
-    # Each round doubles how far up every message has looked.
+    # Each round doubles how far up a message has looked.  Those that have reached the top take no further part.
     above = linked.groupBy("conversation", "message").agg(F.min("parent").alias("up"))
-    above = above.withColumn("top", F.coalesce("up", "message")).withColumn("depth", F.col("up").isNotNull().cast("long"))
-    longest = linked.count()
+    above = stored(
+        above.withColumn("top", F.coalesce("up", "message")).withColumn("depth", F.col("up").isNotNull().cast("long")), "threads"
+    )
+    ended, rising = above.where("up is null"), above.where("up is not null")
+    longest = linked.groupBy("conversation").count().agg(F.max("count")).first()[0] or 0
     seen = 1
-    while seen <= longest:
-        above = stored(above, "threads")
-        if above.where("up is not null").isEmpty():
-            break
-        higher = above.select(
+    while seen <= longest and not rising.isEmpty():
+        higher = ended.unionByName(rising).select(
             "conversation", F.col("message").alias("up"), F.col("up").alias("_up"), F.col("top").alias("_top"), F.col("depth").alias("_depth")
         )
-        above = above.join(higher, ["conversation", "up"], "left").select(
+        moved = rising.join(higher, ["conversation", "up"], "left").select(
             "conversation", "message", F.col("_up").alias("up"), F.coalesce("_top", "top").alias("top"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
         )
+        moved = stored(moved, "threads")
+        ended, rising = ended.unionByName(moved.where("up is null")), moved.where("up is not null")
         seen *= 2
-    ended = above.where("up is null").select("conversation", "message", F.col("top").alias("root"), "depth")
+    ended = ended.select("conversation", "message", F.col("top").alias("root"), "depth")
     return linked.join(ended, ["conversation", "message"], "left").select(
         "conversation", "message", "role", "text", "parent", "root", "depth"
     )
