@@ -160,4 +160,47 @@ ORACLE_SQL = {
                sum(quantity) AS units, count(*) AS item_rows
         FROM flat_snapshot WHERE event_name = 'purchase' GROUP BY item_category
     """,
+    "purchase_funnel": """
+        WITH e AS (SELECT body.user_id AS u, body.event_name AS n, body.event_timestamp AS t FROM raw_snapshot
+                   WHERE body.user_id IS NOT NULL AND body.event_timestamp IS NOT NULL),
+             v AS (SELECT u, min(t) AS t FROM e WHERE n = 'view_item' GROUP BY u),
+             c AS (SELECT e.u, min(e.t) AS t FROM e JOIN v ON e.u = v.u AND e.t >= v.t
+                   WHERE n = 'add_to_cart' GROUP BY e.u),
+             k AS (SELECT e.u, min(e.t) AS t FROM e JOIN c ON e.u = c.u AND e.t >= c.t
+                   WHERE n = 'begin_checkout' GROUP BY e.u),
+             b AS (SELECT DISTINCT e.u FROM e JOIN k ON e.u = k.u AND e.t >= k.t WHERE n = 'purchase')
+        SELECT CAST(make_timestamp(v.t) AS DATE) AS day, count(*) AS viewers, count(c.u) AS carts,
+               count(k.u) AS checkouts, count(b.u) AS buyers
+        FROM v LEFT JOIN c ON v.u = c.u LEFT JOIN k ON v.u = k.u LEFT JOIN b ON v.u = b.u GROUP BY 1
+    """,
+    "user_sessions": """
+        WITH e AS (SELECT body.user_id AS user_id, body.event_timestamp AS t, body.event_name = 'purchase' AS bought,
+                          list_sum([x.item_revenue_in_usd FOR x IN body.items]) AS revenue
+                   FROM raw_snapshot WHERE body.user_id IS NOT NULL AND body.event_timestamp IS NOT NULL),
+             g AS (SELECT *, t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000 AS opens FROM e),
+             s AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY t) AS session FROM g)
+        SELECT user_id, min(t) AS started_us, max(t) AS ended_us, count(*) AS events,
+               count(*) FILTER (WHERE bought) AS purchases, sum(revenue) FILTER (WHERE bought) AS revenue_usd
+        FROM s GROUP BY user_id, session
+    """,
+    "items_bought_together": f"""
+        WITH b AS (SELECT DISTINCT message_id, item.item_id AS i FROM ({_ITEMS})
+                   WHERE body.event_name = 'purchase' AND item.item_id IS NOT NULL),
+             n AS (SELECT i, count(*) AS n FROM b GROUP BY i)
+        SELECT x.i AS item_a, y.i AS item_b, count(*) AS together,
+               any_value(nx.n) AS a_purchases, any_value(ny.n) AS b_purchases
+        FROM b x JOIN b y ON x.message_id = y.message_id AND x.i < y.i
+        JOIN n nx ON nx.i = x.i JOIN n ny ON ny.i = y.i GROUP BY x.i, y.i
+    """,
+    "revenue_by_item_list": f"""
+        WITH e AS (SELECT body.user_id AS u, body.event_timestamp AS t, body.event_name AS n, item
+                   FROM ({_ITEMS}) WHERE item IS NOT NULL),
+             l AS (SELECT u, item.item_id AS i, t, min(item.item_list_id) AS list FROM e
+                   WHERE n IN ('view_item_list', 'select_item') AND item.item_list_id IS NOT NULL GROUP BY ALL),
+             p AS (SELECT item, (SELECT arg_max(list, l.t) FROM l WHERE l.u = e.u AND l.i = e.item.item_id AND l.t < e.t)
+                          AS list FROM e WHERE n = 'purchase')
+        SELECT list AS item_list_id, count(*) AS items, sum(item.quantity) AS units,
+               sum(item.item_revenue_in_usd) AS revenue_usd
+        FROM p GROUP BY list
+    """,
 }

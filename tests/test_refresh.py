@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pytest
 
@@ -40,6 +41,23 @@ def test_refresh_acknowledges_after_both_tables_are_written(spark, work_dir, mon
     assert rows == {n: names.count(n) for n in names}
 
 
+def test_report_of_a_flat_refresh_agrees_with_the_tables(spark, work_dir):
+    t = tables("sf0.001")
+    report = {(r["report"], r["value"]): r["n"] for r in flat_table.flat_refresh_report(spark, t, work_dir).collect()}
+    merged = SnapshotTable(spark, f"{work_dir}/flat").read()
+    rows = [r.asDict() for r in merged.select("id", "event_name", "item_category").collect()]
+    stored = {r["id"] for r in spark.read.parquet(f"{t}/flat_snapshot.parquet").select("id").collect()}
+    expected = {
+        ("run", "new_ids"): len({r["id"] for r in rows} - stored),
+        ("run", "total_rows"): len(rows),
+        ("run", "columns"): len(merged.columns),
+        ("run", "exported_rows"): len(rows),
+        **{("event_name", v): n for v, n in Counter(r["event_name"] for r in rows).items()},
+        **{("category", v): n for v, n in Counter(r["item_category"] for r in rows).items()},
+    }
+    assert report == expected and len(stored) < len(rows)
+
+
 def test_polls_hold_every_delivery_in_arrival_order(spark):
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [(i, start + dt.timedelta(minutes=i % 97)) for i in range(400)] + [(400, None)]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventflat.plans import flat_reports, queue_reports, raw_reports
+from eventflat.plans import flat_reports, queue_reports, raw_reports, shopper_reports
 from eventflat.plans.reference_sql import ORACLE_SQL
 
 from .compare import assert_same, duck
@@ -26,6 +26,9 @@ REPORTS = {
         "count_by_event_name", "top_event_names", "count_by_platform", "flat_rows_per_user",
         "purchase_revenue_by_category",
     ]},
+    **{name: getattr(shopper_reports, name) for name in [
+        "purchase_funnel", "user_sessions", "items_bought_together", "revenue_by_item_list",
+    ]},
 }
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_dir(), s))]
