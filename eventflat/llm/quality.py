@@ -1,9 +1,10 @@
 """Text quality by the perplexity of an n-gram model.
 
 An interpolated modified Kneser-Ney model over five bytes is trained on trusted documents.
-Its counts are summed and joined as DataFrames.  The result is folded into tables of fixed
-size, whatever the corpus: 32 MB of costs, one byte for each hashed n-gram, which every task
-scores with.  A document is rejected when the model finds it less likely, for each byte, than
+Its counts and odds are DataFrames that grow with the text, and every n-gram has its own row.  The n-grams of the
+documents are counted for each document and joined to their costs, sharded by n-gram.  Only a fixed number of the commonest
+are looked up in place, since all rows of a common n-gram would meet in one task.
+A document is rejected when the model finds it less likely, for each byte, than
 nearly all trusted text of its language.  A fifth of the trusted documents set that limit and are kept from
 training, since a model finds text that it has seen too likely.
 """
@@ -14,17 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflat.llm.components import broadcast_if_small, stored
 from eventflat.llm.text_arrays import row_key, slabs
 
 ORDER = 5
-#: Bits of an n-gram's place in the cost table, by n; short n-grams fit without hashing.
-PLACE_BITS = {1: 8, 2: 16, 3: 22, 4: 22, 5: 24}
-#: Costs are kept in steps of 1/12 nat, from 1 on; 0 means not seen.
-STEPS = 12
+#: Costs are whole numbers of this part of a nat, so that their sums don't depend on the order.
+STEPS = 1_000_000
+#: The commonest n-grams of the documents, which every task looks up itself.
+COMMON_GRAMS = 1 << 16
 #: Trusted documents of a language with a lower cost than its limit, and how far beyond this quantile,
 #: in distances from the median, the limit lies.
 QUANTILE, SLACK = 0.99, 1.0
@@ -32,11 +33,9 @@ QUANTILE, SLACK = 0.99, 1.0
 PRIOR_BYTES = 200
 
 
-def place(grams: np.ndarray, n: int) -> np.ndarray:
-    bits = PLACE_BITS[n]
-    if 8 * n <= bits:
-        return grams.astype(np.int64)
-    return ((grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+def _suffix(n: int) -> Column:
+    """The last ``n`` bytes of an n-gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +66,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(gram, n) of all n-grams of the highest order in ``texts`` (text)."""
+    return texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
 def _discounts(counts: DataFrame) -> list[float]:
     """How much to take off counts of one, two, and three or more."""
     row = counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first()
@@ -75,74 +79,96 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(i - 0.1, max(0.1, i - (i + 1) * share * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def _placed(df: DataFrame, key: str, value: str, n: int) -> np.ndarray:
-    """A cost table of fixed size; of n-grams that share a place, the likeliest counts."""
-
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cost = np.clip(np.rint(-np.log(batch.column(value).to_numpy()) * STEPS), 0, 254).astype(np.int16) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(place(batch.column(key).to_numpy(), n)), pa.array(cost)], names=["p", "c"])
-
-    rows = df.select(key, value).mapInArrow(steps, "p long, c short").groupBy("p").agg(F.min("c").alias("c")).toArrow()
-    table = np.zeros(1 << PLACE_BITS[n], np.uint8)
-    table[rows.column("p").to_numpy()] = rows.column("c").to_numpy()
-    return table
-
-
-def train(texts: DataFrame) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
-    """(costs of seen n-grams by n, costs of leaving a context by its length) from all of ``texts`` (text)."""
-    longest = texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = {ORDER: stored(longest, "ngrams")}
+def train(texts: DataFrame) -> tuple[dict[int, DataFrame], dict[int, DataFrame]]:
+    """(odds (gram, p) of seen n-grams by n, odds (context, leave) of leaving a context by its length) from all of ``texts`` (text)."""
+    counts = {ORDER: stored(count_grams(texts), "ngrams")}
     for n in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
-        counts[n] = counts[n + 1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))
+        counts[n] = counts[n + 1].groupBy(_suffix(n).alias("gram")).agg(F.count("*").alias("n"))
     seen, left = {}, {}
-    lower = None
     for n in range(1, ORDER + 1):
         off = _discounts(counts[n])
         discount = F.element_at(F.array(*map(F.lit, off)), F.least(F.col("n"), F.lit(3)).cast("int"))
         grams = counts[n].withColumn("context", F.shiftright("gram", 8)).withColumn("off", discount)
         contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("leave"))
-        joined = grams.join(contexts, "context")
-        below = F.lit(1 / 256)
-        if lower is not None:
-            joined = joined.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * (n - 1)) - 1))).join(
-                lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix"
-            )
-            below = F.col("below")
+        contexts = stored(contexts, "ngram-contexts")
+        joined, below = _with_shorter(grams.join(contexts, "context"), seen.get(n - 1), n)
         p = (F.col("n") - F.col("off")) / F.col("total") + F.col("leave") * below
-        lower = stored(joined.select("gram", p.alias("p")), "ngram-odds")
-        seen[n] = _placed(lower, "gram", "p", n)
-        if n > 1:
-            left[n - 1] = _placed(contexts, "context", "leave", n - 1)
+        seen[n] = stored(joined.select("gram", p.alias("p")), "ngram-odds")
+        left[n - 1] = contexts.select("context", "leave")
     return seen, left
 
 
-def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    seen, left = model.value
+def _with_shorter(grams: DataFrame, shorter: DataFrame | None, n: int) -> tuple[DataFrame, Column]:
+    """``grams`` joined to the odds of their last n - 1 bytes, and these odds."""
+    if shorter is None:
+        return grams, F.lit(1 / 256)
+    shorter = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
+    return grams.withColumn("suffix", _suffix(n - 1)).join(shorter, "suffix"), F.col("below")
+
+
+def gram_costs(grams: DataFrame, seen: dict[int, DataFrame], left: dict[int, DataFrame]) -> DataFrame:
+    """(gram, cost) for each of the distinct ``grams`` (gram); unseen ones leave their context for a shorter one."""
+    wanted = {ORDER: grams.select("gram")}
+    for n in range(ORDER - 1, 0, -1):
+        wanted[n] = wanted[n + 1].select(_suffix(n).alias("gram")).distinct()
+    odds = None
+    for n in range(1, ORDER + 1):
+        found = wanted[n].join(seen[n], "gram", "left").withColumn("context", F.shiftright("gram", 8)).join(left[n - 1], "context", "left")
+        found, below = _with_shorter(found, odds, n)
+        odds = found.select("gram", F.coalesce("p", F.coalesce("leave", F.lit(1.0)) * below).alias("p"))
+    return odds.select("gram", F.round(-F.log("p") * STEPS).cast("long").alias("cost"))
+
+
+def _score(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
+    """The cost of each text's common n-grams, and its other n-grams with their counts."""
+    keys, costs = common.value
     for batch in batches:
-        totals = []
+        totals, grams, times, lengths = [np.zeros(0)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for _, data, offsets in slabs(batch.column("text"), 1 << 18):
             packed, whole = _grams(data, offsets)
-            cost = seen[1][packed & np.uint64(255)].astype(np.int32) - 1
-            cost[cost < 0] = 254
-            for n in range(2, ORDER + 1):
-                own = packed & np.uint64((1 << 8 * n) - 1)
-                known = seen[n][place(own, n)].astype(np.int32)
-                leave = left[n - 1][place(own >> np.uint64(8), n - 1)].astype(np.int32)
-                cost = np.where(known > 0, known - 1, cost + np.maximum(leave - 1, 0))
-            sums = np.zeros(len(data) + 1, np.int64)
-            sums[1 : len(cost) + 1] = np.cumsum(np.where(whole, cost, 0))
-            sums[len(cost) + 1 :] = sums[len(cost)]
-            totals.append(np.diff(sums[offsets]))
-        total = np.concatenate(totals) / STEPS if totals else np.zeros(0)
+            found, which = np.unique(packed[whole], return_inverse=True)
+            n_texts = len(offsets) - 1
+            text = np.repeat(np.arange(n_texts), np.diff(offsets))[: len(packed)][whole]
+            spot = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            known = keys[spot] == found
+            totals.append(np.bincount(text, np.where(known, costs[spot], 0)[which], n_texts))
+            rare = ~known[which]
+            pairs, n = np.unique(text[rare] * len(found) + which[rare], return_counts=True)
+            owner, gram = np.divmod(pairs, max(1, len(found)))
+            grams.append(found[gram])
+            times.append(n)
+            lengths.append(np.bincount(owner, minlength=n_texts))
+        ends = pa.array(np.cumsum(np.concatenate(lengths)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x).astype(np.int64))) for x in (grams, times)]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("row", "doc_id", "lang", "n_scored")), pa.array(total)],
-            names=["row", "doc_id", "lang", "n_scored", "cost"],
+            [*(batch.column(c) for c in ("at", "row", "doc_id", "lang", "n_scored")), pa.array(np.concatenate(totals).astype(np.int64)), *lists],
+            names=["at", "row", "doc_id", "lang", "n_scored", "cost", "grams", "times"],
         )
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def document_costs(docs: DataFrame, texts: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
+    """(row, doc_id, lang, n_scored, cost) for every row of ``docs``, by a model of ``texts``; the cost is in nats."""
+    grams = stored(count_grams(docs), "document-ngrams")
+    costs = stored(gram_costs(grams, *train(texts)).join(grams, "gram"), "ngram-costs")
+    common = costs.orderBy(F.desc("n"), "gram").limit(common_grams).select("gram", "cost").toArrow().sort_by("gram")
+    common = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy().astype(np.uint64), common["cost"].to_numpy()))
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("at"),
+        row_key().alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("lang", F.lit("und")).alias("lang"),
+        F.greatest(F.octet_length("text") - (ORDER - 1), F.lit(0)).cast("long").alias("n_scored"),
+        "text",
+    )
+    kinds = "at long, row long, doc_id long, lang string, n_scored long, cost long, grams array<long>, times array<long>"
+    scored = stored(rows.mapInArrow(lambda b: _score(b, common), kinds), "document-ngrams")
+    rare = scored.select("at", F.inline(F.arrays_zip("grams", "times"))).withColumnRenamed("grams", "gram")
+    rare = rare.join(costs.select("gram", F.col("cost").alias("each")), "gram").groupBy("at").agg(F.sum(F.col("times") * F.col("each")).alias("rare"))
+    cost = (F.col("cost") + F.coalesce("rare", F.lit(0))) / STEPS
+    return scored.join(rare, "at", "left").select("row", "doc_id", "lang", "n_scored", cost.alias("cost"))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """(row, doc_id, lang, perplexity, limit, kept) for every row of ``docs`` (doc_id, text, lang).
 
     Trusted are the documents that ``labels`` (doc_id, quality) gives quality 1 and nothing else.
@@ -153,17 +179,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     judges = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     teaching, judging = (broadcast_if_small(trusted.where(part)) for part in (~judges, judges))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.join(teaching, "doc_id", "left_semi")))
-    rows = docs.select(
-        row_key().alias("row"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce("lang", F.lit("und")).alias("lang"),
-        F.greatest(F.octet_length("text") - (ORDER - 1), F.lit(0)).cast("long").alias("n_scored"),
-        "text",
-    )
-    scores = stored(
-        rows.mapInArrow(lambda b: _score(b, model), "row long, doc_id long, lang string, n_scored long, cost double"), "scores"
-    )
+    scores = stored(document_costs(docs, docs.join(teaching, "doc_id", "left_semi"), common_grams), "scores")
     known = scores.join(judging, "doc_id", "left_semi").where("n_scored > 0")
     overall = known.agg((F.sum("cost") / F.sum("n_scored")).alias("mean")).first()["mean"]
     if overall is None:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from math import exp, log
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,58 @@ def test_quality_of_odd_texts(spark, documents):
     assert [r["kept"] for r in score_quality(odd, none).collect()] == [True] * 3
 
 
+def kneser_ney(texts: list[bytes], discounts) -> Callable[[bytes], float]:
+    """The odds of an n-gram's last byte, from dictionaries."""
+    counts = {5: Counter(t[i : i + 5] for t in texts for i in range(len(t) - 4))}
+    for n in (4, 3, 2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    off, total, freed = {}, Counter(), Counter()
+    for n, grams in counts.items():
+        off[n] = discounts(Counter(grams.values()))
+        for g, c in grams.items():
+            total[g[:-1], n] += c
+            freed[g[:-1], n] += off[n][min(c, 3) - 1]
+
+    def odds(g: bytes) -> float:
+        n = len(g)
+        if not n:
+            return 1 / 256
+        context = g[:-1], n
+        if not total[context]:
+            return odds(g[1:])
+        c = counts[n][g]
+        return ((c - off[n][min(c, 3) - 1] if c else 0) + freed[context] * odds(g[1:])) / total[context]
+
+    return odds
+
+
+def modified_discounts(sizes: Counter) -> list[float]:
+    n = [max(1, sizes[i]) for i in (1, 2, 3, 4)]
+    share = n[0] / (n[0] + 2 * n[1])
+    return [min(i - 0.1, max(0.1, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("common_grams", [1 << 16, 10])
+def test_perplexity_is_that_of_the_exact_model(spark, common_grams):
+    # Made-up words; the last documents have n-grams, and one a byte, that the trusted ones lack.
+    random = Random(3)
+    texts = [" ".join("".join(random.choices("abcdefg", k=random.randint(1, 6))) for _ in range(60)) for _ in range(40)]
+    texts += ["".join(random.choices("abcdefgh ", k=300)), "zzzzzz\u00e9 gfedcba", "abcd", texts[0]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs = docs.unionByName(docs.where("doc_id = 41")).repartition(3)
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    judges = {r["doc_id"] for r in labels.where("pmod(xxhash64(doc_id), 5) = 0").collect()}
+    odds = kneser_ney([t.encode() for i, t in enumerate(texts[:40]) if i not in judges], modified_discounts)
+    grams = [[t.encode()[i : i + 5] for i in range(len(t.encode()) - 4)] for t in texts]
+    costs = [-sum(log(odds(g)) for g in gs) for gs in grams]
+    mean = sum(costs[i] for i in judges) / sum(len(grams[i]) for i in judges)
+    got = score_quality(docs, labels, common_grams).collect()
+    assert len(got) == len(texts) + 1
+    for r in got:
+        i = r["doc_id"]
+        assert r["perplexity"] == (pytest.approx(exp((costs[i] + 200 * mean) / (len(grams[i]) + 200)), rel=1e-5) if grams[i] else None)
+
+
 def test_licenses(spark, documents):
     # Notices as projects write them, and texts that only speak of licences.
     rows = [
