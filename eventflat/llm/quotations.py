@@ -1,15 +1,16 @@
 """Conversations put back in order from the quotations in their messages.
 
-Replies quote what they answer, one ``>`` for each level.  The quoted passages are hashed after
-normalisation and joined to the messages whose own words they are.  That gives each message its parent; chains of
-parents give its place in the conversation.  The quotations are then left out.
+Replies quote what they answer, one ``>`` for each level: all of it, a part, or parts with answers between.
+Every paragraph and every line is hashed after normalisation, and quoted ones are joined to
+the messages whose own words they are.  The message that has most of them is the parent; chains of
+parents give a message's place in the conversation.  The quotations are then left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from eventflat.llm.components import stored
 
 _MARKS = re.compile(r"^(?:\s{0,3}>)+ ?")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 
 
 def passages(text: str | None) -> list[tuple[int, str]]:
@@ -33,29 +35,51 @@ def passages(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in found]
 
 
-def digest(text: str) -> str | None:
-    """A hash that case and spacing don't change; none for blank text."""
-    plain = " ".join(text.lower().split())
-    return sha256(plain.encode()).hexdigest() if plain else None
+def pieces(parts: list[tuple[int, str]]) -> list[tuple[int, int]]:
+    """(quote level, hash) of each distinct paragraph and line; case and spacing don't change a hash, and blank ones have none."""
+    found = set()
+    for level, text in parts:
+        for piece in _BLANK_LINES.split(text) + text.split("\n"):
+            plain = " ".join(piece.lower().split())
+            if plain:
+                found.add((level, int.from_bytes(blake2b(plain.encode(), digest_size=8).digest(), signed=True)))
+    return sorted(found)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["conversation", "message", "role", "text", "own", "quoted", "quoted_before"]
+    names = ["conversation", "message", "role", "text", "levels", "hashes"]
     for batch in batches:
-        rows = []
+        own, levels, hashes = [], [], []
         for text in batch.column("text").to_pylist():
             parts = passages(text)
-            own = "\n".join(p for level, p in parts if level == 0).strip("\n")
-            # The last first-level quotation is what the author answers.  What that message quoted stands above it.
-            last = max((i for i, (level, p) in enumerate(parts) if level == 1 and digest(p)), default=None)
-            above = parts[last - 1] if last else (0, "")
-            rows.append(
-                (own, digest(own), digest(parts[last][1]) if last is not None else None, digest(above[1]) if above[0] == 2 else None)
-            )
-        parsed = [pa.array(c, pa.string()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.string())] * 4
+            own.append("\n".join(p for level, p in parts if level == 0).strip("\n"))
+            found = pieces(parts)
+            levels.append([level for level, _ in found])
+            hashes.append([h for _, h in found])
+        parsed = [pa.array(own, pa.string()), pa.array(levels, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in names[:3]] + parsed, names=names)
 
 
+def _parents(parsed: DataFrame) -> DataFrame:
+    """(conversation, kind, best) with the messages ``best.one`` and ``best.other`` that messages of a kind answer.
+
+    Messages of a conversation with the same pieces are of one kind and are compared once.
+    """
+    kinds = parsed.where(F.size("hashes") > 0).groupBy("conversation", "kind").agg(
+        F.min("message").alias("one"), F.max("message").alias("other"), *[F.any_value(c).alias(c) for c in ("levels", "hashes")]
+    )
+    having = kinds.select("conversation", "kind", "one", "other", F.inline(F.arrays_zip("levels", "hashes")))
+    # What a reply quotes at one level stood one level less deep in the message that it answers.
+    asking = having.where("levels > 0").select("conversation", F.col("kind").alias("asking"), (F.col("levels") - 1).alias("levels"), "hashes")
+    itself = F.col("asking") == F.col("kind")
+    found = asking.join(having, ["conversation", "levels", "hashes"]).where(~itself | (F.col("one") != F.col("other")))
+    votes = found.groupBy("conversation", "asking", "kind", "one", "other").agg(
+        F.count(F.when(F.col("levels") == 0, 1)).alias("words"), F.count("*").alias("all")
+    )
+    order = F.struct((-F.col("words")).alias("words"), (-F.col("all")).alias("all"), itself.alias("itself"), "one", "other")
+    return votes.where("words > 0").groupBy("conversation", F.col("asking").alias("kind")).agg(F.min(order).alias("best"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(conversation, message, role, text, parent, root, depth) for every row of ``messages``.
 
@@ -63,36 +87,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     share its place.
     ``text`` is the author's own words; ``parent`` is the message they answer, ``root`` the first of the
     thread and ``depth`` the number of messages before, so conversation, root, depth is reading order.
-    If several messages have the quoted words, one that itself answers the words quoted above them is the
-    parent, and else the least id.  A message without a quotation, or whose quotation has no
-    original, starts a thread.  Messages that quote each other in a circle stand last, with null root
+    The parent has most of the paragraphs and lines quoted at the first level.  Among equals it is the one that
+    itself quotes most of what is quoted more deeply, and else the least id.  A message without a quotation, or whose
+    quotations have no original, starts a thread; a quoted part of a line has none.  Messages that quote each other in a circle stand last, with null root
     and depth.  Null texts are blank; other columns are ignored.
     """
     kinds = {c: messages.schema[c].dataType.simpleString() for c in ("conversation", "message", "role")}
     parsed = stored(
         messages.select("conversation", "message", "role", "text").mapInArrow(
-            _parse, ", ".join(f"{c} {k}" for c, k in kinds.items()) + ", text string, own string, quoted string, quoted_before string"
+            _parse, ", ".join(f"{c} {k}" for c, k in kinds.items()) + ", text string, levels array<int>, hashes array<long>"
         ),
         "messages",
-    )
-    # One original for each text, and a second for messages that repeat the words they quote.
-    two = (F.min("message").alias("one"), F.max("message").alias("other"))
-    exact = parsed.where("own is not null").groupBy("conversation", "own", "quoted").agg(*two)
-    loose = parsed.where("own is not null").groupBy("conversation", "own").agg(*two)
-
-    def matched(df: DataFrame, originals: DataFrame, keys: dict[str, str], name: str) -> DataFrame:
-        side = originals.select(*[F.col(a).alias(f"_{a}") for a in keys], F.struct("one", "other").alias("_found"))
-        same = F.lit(True)
-        for a, b in keys.items():
-            same = same & (F.col(b) == F.col(f"_{a}"))
-        found = F.when(F.col("_found.one") != F.col("message"), F.col("_found.one")).when(
-            F.col("_found.other") != F.col("message"), F.col("_found.other")
-        )
-        return df.join(side, same, "left").withColumn(name, found).drop("_found", *[f"_{a}" for a in keys])
-
-    keys = {"conversation": "conversation", "own": "quoted"}
-    linked = matched(parsed, exact, {**keys, "quoted": "quoted_before"}, "near")
-    linked = matched(linked, loose, keys, "far").withColumn("parent", F.coalesce("near", "far"))
+    ).withColumn("kind", F.xxhash64("levels", "hashes"))
+    parent = F.when(F.col("best.one") != F.col("message"), F.col("best.one")).when(F.col("best.other") != F.col("message"), F.col("best.other"))
+    linked = parsed.join(_parents(parsed), ["conversation", "kind"], "left").withColumn("parent", parent)
     linked = stored(linked.select("conversation", "message", "role", "text", "parent"), "links")
     # Each round doubles how far up a message has looked.  Those that have reached the top take no further part.
     above = linked.groupBy("conversation", "message").agg(F.min("parent").alias("up"))

@@ -194,6 +194,20 @@ def test_conversations_in_reply_order(spark):
     }
 
 
+def test_replies_to_parts_of_messages(spark):
+    # A made-up exchange with partial quotations and answers between them.
+    rows = [
+        (8, "When do we meet?\n\nWho brings\nthe cake?\n\nThanks"),
+        (3, "> When do we meet?\nAt noon.\n\n> Who brings the cake?\nI do."),
+        (5, "> > When do we meet?\n> At noon.\n> > Who brings the cake?\n> I do.\nGood.\nThanks"),
+        (1, "> I do.\nWith cherries?"),
+        (2, "> Good.\n> Thanks\nBye"),
+    ]
+    messages = spark.createDataFrame(rows, "message long, text string").select("*", F.lit("c").alias("conversation"), F.lit("user").alias("role"))
+    got = {r["message"]: (r["parent"], r["root"], r["depth"]) for r in link_quotations(messages).collect()}
+    assert got == {8: (None, 8, 0), 3: (8, 8, 1), 5: (3, 8, 2), 1: (3, 8, 2), 2: (5, 8, 3)}
+
+
 def test_pipeline(spark):
     result = corpus_pipeline.run(spark, tables("sf0.001"))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
