@@ -1,7 +1,8 @@
 """Licence notices in documents.
 
 A logistic regression over hashed word n-grams tells licence families from other text, paragraph
-by paragraph.  It learns from notice templates, whole and in part, and from a bounded sample of
+by paragraph.  Wrapped lines are joined first, and each line is also judged alone, since a list of notices may
+have no blank lines.  It learns from notice templates, whole and in part, and from a bounded sample of
 corpus paragraphs.  Its confidence limit is the highest that the sample's own
 paragraphs reach, so ordinary text stays below.  A family is reported only if the paragraph also has
 most words of one of its templates; a notice that no family explains is ``unknown``.
@@ -38,7 +39,7 @@ TEMPLATES = [
     ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("proprietary", "copyright all rights reserved"),
 ]
-#: Every template has one of these; a paragraph without any can't agree with a template.
+#: A paragraph with one of these speaks of licences, whether or not a template explains it.
 ANCHORS = ("license", "licence", "permission is", "redistribution", "rights reserved")
 OTHER, UNKNOWN = "other", "unknown"
 #: Corpus paragraphs that the classifier learns from.
@@ -46,6 +47,23 @@ SAMPLE_PARAGRAPHS = 3000
 #: Least part of a template's words that a confirmed paragraph has.
 AGREEMENT = 0.8
 FEATURES = 1 << 14
+#: Paragraphs end at lines without words and at line ends that end a sentence; other line ends are wraps.
+PARAGRAPH_END = r"(?<=[.!?])[ \t]*[\r\n]\s*|\r?\n[^\p{L}\p{N}\r\n]*\r?\n\s*"
+#: Template words that ordinary text is full of.
+FREQUENT = {"under", "this", "with", "without", "the", "by", "you", "may", "not", "use", "any", "all", "and", "for", "that"}
+
+
+def telling_words() -> list[str]:
+    """Words of which every paragraph that reaches the agreement limit with a template has one.
+
+    Such a paragraph lacks at most a few of the template's words, so one more than these is enough.
+    """
+    found = set()
+    for _, template in TEMPLATES:
+        words = sorted(set(template.split()), key=lambda w: (w in FREQUENT, -len(w), w))
+        lacking = sum((len(words) - k) / len(words) >= AGREEMENT for k in range(1, len(words)))
+        found |= set(words[: lacking + 1])
+    return sorted(found)
 
 
 def normal_words(text: Column) -> Column:
@@ -53,6 +71,12 @@ def normal_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
+def _may_be_notice(text: Column) -> Column:
+    """True for all text that speaks of licences or can agree with a template."""
+    found = F.rlike(F.lower(text), F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(telling_words())})(?![\p{{L}}\p{{N}}])"))
+    return found | _has_anchor(text)
+
+
 def _has_anchor(text: Column) -> Column:
     found = F.lit(False)
     for anchor in ANCHORS:
@@ -60,6 +84,14 @@ def _has_anchor(text: Column) -> Column:
     return found
 
 
+def _agreement(words: Column, family: Column | None = None) -> Column:
+    """The largest part of a template's words, of ``family`` or of any, that is among ``words``."""
+    known = F.array(*[F.struct(F.lit(f).alias("f"), F.array(*map(F.lit, sorted(set(t.split())))).alias("w")) for f, t in TEMPLATES])
+    if family is not None:
+        known = F.filter(known, lambda t: t["f"] == family)
+    return F.array_max(F.transform(known, lambda t: F.size(F.array_intersect(t["w"], words)) / F.size(t["w"])))
+
+
 def train(docs: DataFrame):
     """(fitted stages, family names by number, confidence limit)."""
     spark = docs.sparkSession
@@ -71,7 +103,7 @@ def train(docs: DataFrame):
         "family", F.expr("slice(words, start + 1, size(words) - start)").alias("words")
     )
     # One paragraph of each text, drawn by hash; the smallest hashes make the sample.
-    lines = F.filter(F.split("text", "[\\r\\n]+"), lambda p: ~_has_anchor(p) & (F.trim(p) != ""))
+    lines = F.filter(F.split("text", PARAGRAPH_END), lambda p: ~_has_anchor(p) & (F.trim(p) != ""))
     one = F.get(lines, F.pmod(F.xxhash64("text"), F.greatest(F.size(lines), F.lit(1))).cast("int"))
     # Only hashes below twice the sample's share are ordered.
     highest = int((1 << 63) * min(1.0, 2 * SAMPLE_PARAGRAPHS / max(1, docs.count())))
@@ -80,6 +112,8 @@ def train(docs: DataFrame):
     )
     drawn = drawn.orderBy("drawn").limit(SAMPLE_PARAGRAPHS)
     other = drawn.select(one.alias("line")).where("line is not null").select(F.lit(OTHER).alias("family"), normal_words(F.col("line")).alias("words"))
+    # A notice among them would be learnt as other text.
+    other = other.where(_agreement(F.col("words")) < AGREEMENT)
     # Without any documents one empty example still gives the class.
     empty = spark.range(1).select(F.lit(OTHER).alias("family"), F.array().cast("array<string>").alias("words"))
     rows = cut.unionByName(other).unionByName(empty).repartition(4).cache()
@@ -103,26 +137,22 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``notices`` lists each licence paragraph with its family, the classifier's confidence and the agreement
     with the family's nearest template; ``licenses`` lists the distinct families.  A
-    paragraph that speaks of licences but that classifier or templates don't confirm has family
+    paragraph that speaks of licences but that classifier or templates don't confirm, whole or in any line, has family
     ``unknown``.  Both lists are empty for other texts, null included.  Other columns are ignored.
     """
     fitted, names, limit = train(docs)
-    lines = F.when(_has_anchor(F.col("text")), F.filter(F.split("text", "[\\r\\n]+"), _has_anchor))
-    tagged = docs.select("doc_id", row_key().alias("row"), lines.alias("lines"))
-    notes = tagged.where("lines is not null").select("row", F.explode(F.array_distinct("lines")).alias("paragraph")).distinct()
+    paragraphs = F.when(_may_be_notice(F.col("text")), F.filter(F.split("text", PARAGRAPH_END), _may_be_notice))
+    tagged = docs.select("doc_id", row_key().alias("row"), paragraphs.alias("paragraphs"))
+    notes = tagged.where("paragraphs is not null").select("row", F.explode(F.array_distinct("paragraphs")).alias("whole")).distinct()
+    lines = F.filter(F.split("whole", "[\\r\\n]+"), _may_be_notice)
+    notes = notes.select("row", "whole", F.explode(F.array_distinct(F.concat(F.array("whole"), lines))).alias("paragraph"))
     probability = vector_to_array("probability")
     families = F.array(*[F.lit(n) for n in names])
-    scored = fitted.transform(notes.select("row", "paragraph", normal_words(F.col("paragraph")).alias("words"), F.lit(OTHER).alias("family")))
+    scored = fitted.transform(notes.select("row", "whole", "paragraph", normal_words(F.col("paragraph")).alias("words"), F.lit(OTHER).alias("family")))
     best = F.array_max(
         F.transform(F.slice(probability, 1, len(names)), lambda p, i: F.when(F.get(families, i) != OTHER, F.struct(p.alias("p"), F.get(families, i).alias("f"))))
     )
-    known = F.array(*[F.struct(F.lit(f).alias("f"), F.array(*map(F.lit, sorted(set(t.split())))).alias("w")) for f, t in TEMPLATES])
-    agreement = F.array_max(
-        F.transform(
-            F.filter(known, lambda t: t["f"] == F.col("best.f")),
-            lambda t: F.size(F.array_intersect(t["w"], F.col("words"))) / F.size(t["w"]),
-        )
-    )
+    agreement = _agreement(F.col("words"), F.col("best.f"))
     judged = scored.withColumn("best", best).withColumn("agreement", agreement)
     confirmed = (F.col("best.p") >= limit) & (F.col("agreement") >= AGREEMENT)
     notice = F.struct(
@@ -131,8 +161,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         F.col("agreement"),
         F.col("paragraph"),
     )
+    # Confirmed lines stand for their paragraph, unless it as a whole names another family.
+    one = F.col("paragraph") == F.col("whole")
+    by_paragraph = judged.select("row", "whole", one.alias("one"), notice.alias("notice")).groupBy("row", "whole").agg(
+        F.collect_list(F.when(~F.col("one") & (F.col("notice.family") != UNKNOWN), F.col("notice"))).alias("lines"),
+        F.max(F.when(F.col("one"), F.col("notice"))).alias("notice"),
+    )
+    named = F.exists("lines", lambda x: (x["family"] == F.col("notice.family")) | (F.col("notice.family") == UNKNOWN))
+    silent = (F.col("notice.family") == UNKNOWN) & ~_has_anchor(F.col("whole"))
+    found = F.concat("lines", F.when(named | silent, F.slice(F.array("notice"), 1, 0)).otherwise(F.array("notice")))
     # A text's own notices come together here, never more than its lines.
-    by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(notice)).alias("notices"))
+    by_row = by_paragraph.select("row", F.explode(found).alias("notice")).groupBy("row").agg(
+        F.array_sort(F.collect_set("notice")).alias("notices")
+    )
     return (
         tagged.select("doc_id", "row")
         .join(by_row, "row", "left")

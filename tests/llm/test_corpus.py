@@ -19,6 +19,10 @@ from eventflat.llm.quotations import link_quotations
 from eventflat.llm.sharding import communication_matrix, shuffle_into_shards
 from tests.conftest import tables
 
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -115,11 +119,14 @@ def test_licenses(spark, documents):
         (4, "Plain text."),
         (5, None),
         (5, ""),
+        (6, "Some text\n\n" + GPL_HEADER + "\n\nMore text"),
+        (7, "Available under CC BY 4.0"),
+        (8, "Released under the MIT License\nLicensed under CC BY-NC 4.0"),
     ]
     small = spark.createDataFrame(rows, "doc_id long, text string")
     found = find_licenses(small.unionByName(documents.select((-F.col("doc_id") - 1).alias("doc_id"), "text"))).where("doc_id > 0")
     got = sorted((r["doc_id"], sorted(r["licenses"])) for r in found.collect())
-    assert got == [(1, ["MIT"]), (2, ["Apache-2.0", "CC-BY-NC"]), (3, ["unknown"]), (4, []), (5, []), (5, [])]
+    assert got == [(1, ["MIT"]), (2, ["Apache-2.0", "CC-BY-NC"]), (3, ["unknown"]), (4, []), (5, []), (5, []), (6, ["GPL"]), (7, ["CC-BY"]), (8, ["CC-BY-NC", "MIT"])]
 
 
 def test_targets_share_by_weight_up_to_the_limit(spark):
