@@ -9,12 +9,9 @@ The rank-then-filter shape lets Spark place a ``WindowGroupLimit`` before the sh
 so each key ships at most one candidate per side per partition.  Keys here are message
 and flat row ids, which are near-unique, so no key can hold a large share of rows.
 
-A batch usually touches a small share of a large table.  When the table is larger
-than the session's broadcast budget and the batch's distinct keys fit in it (measured, not guessed: one small job counts
-them and their bytes), the stored rows are split by a broadcast semi join and anti
-join: only the touched rows meet the batch in the shuffle, and the untouched rest
-goes straight to the write without moving.  Beyond the budget the whole table is
-ranked in one shuffle instead.
+All rows of a key meet, whatever the sizes: keys repeated in the stored table collapse to one row, and so do
+null keys.  A stored table that is bucketed by the key is read in place; only the incoming rows are
+shuffled, into as many partitions as it has buckets.
 """
 
 from __future__ import annotations
@@ -39,43 +36,6 @@ def latest_per_key(
     return ranked.filter(F.col(f"{_P}rn") == 1).drop(f"{_P}rn")
 
 
-# Per-key overhead of a broadcast hash relation row beyond the key's own bytes.
-_ROW_OVERHEAD_BYTES = 48
-
-
-def broadcast_budget(spark) -> int:
-    """Bytes a broadcast key set may take: the session's broadcast join threshold."""
-    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def split_by_batch_keys(
-    existing: DataFrame, incoming: DataFrame, key: str
-) -> tuple[DataFrame, DataFrame] | None:
-    """``(touched, untouched)`` stored rows when the batch's key set may be broadcast.
-
-    Returns None when the stored table is itself within the broadcast budget, or when
-    the distinct keys of ``incoming`` exceed it; the caller then ranks the whole table
-    in one shuffle.
-    """
-    budget = broadcast_budget(existing.sparkSession)
-    if budget <= 0 or estimated_bytes(existing) <= budget:
-        # A stored table this small costs less to rank whole than to split.
-        return None
-    keys = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
-    size = keys.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length(F.col(key))), F.lit(0)).alias("bytes")
-    ).first()
-    if int(size["bytes"]) + _ROW_OVERHEAD_BYTES * int(size["n"]) > budget:
-        return None
-    small = F.broadcast(keys)
-    return existing.join(small, key, "left_semi"), existing.join(small, key, "left_anti")
-
-
 def union_evolving(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing on either side are null there.
 
@@ -84,12 +44,57 @@ def union_evolving(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(incoming, allowMissingColumns=True)
 
 
+def newest_per_key(
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    key: str,
+    instant: str,
+    tie: str,
+    source: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """One row for each key of both frames: the latest ``instant``, then the incoming one, then the greater ``tie``.
+
+    Adds the column ``source``: 0 for incoming rows, 1 for stored ones.  Null instants lose.  Null keys count as one key.
+
+    ``buckets`` tells that ``stored`` is bucketed by ``key``, and how.  Each side then picks its own best rows and the two are
+    joined bucket by bucket, so stored rows stay where they are.  Null keys don't join; a stored
+    table that has any is shuffled with the incoming rows, as one without buckets is.
+    """
+    order = [F.col(instant).desc_nulls_last(), F.col(source).asc(), F.col(tie).desc()]
+    incoming = incoming.withColumn(source, F.lit(0))
+    if stored is None:
+        return latest_per_key(incoming, key, order)
+    stored = stored.withColumn(source, F.lit(1))
+    both = union_evolving(stored, incoming)
+    if not buckets or not stored.where(F.col(key).isNull()).isEmpty():
+        return latest_per_key(both, key, order)
+
+    def packed(df: DataFrame, name: str) -> DataFrame:
+        best = latest_per_key(df, key, order)
+        fields = [
+            (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in both.schema
+        ]
+        return best.select(F.col(key).alias(f"{name}_key"), F.struct(*fields).alias(name))
+
+    old, new = packed(stored, f"{_P}old"), packed(incoming.repartition(buckets, key), f"{_P}new")
+    joined = old.join(new, F.col(f"{_P}old_key") == F.col(f"{_P}new_key"), "full_outer")
+    old_at, new_at = F.col(f"{_P}old")[instant], F.col(f"{_P}new")[instant]
+    keeps_old = F.col(f"{_P}new").isNull() | F.coalesce(old_at > new_at, old_at.isNotNull() & F.col(f"{_P}old").isNotNull())
+    row = F.when(keeps_old, F.col(f"{_P}old")).otherwise(F.col(f"{_P}new"))
+    return joined.select(row.alias(f"{_P}row")).select(
+        *[F.col(f"{_P}row").getField(f.name).alias(f.name) for f in both.schema]
+    )
+
+
 def merge_latest(
     existing: DataFrame | None,
     incoming: DataFrame,
     key: str,
     instant: Column | str,
     existing_instant: Column | str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into ``existing`` by ``key``; the latest instant wins.
 
@@ -97,34 +102,17 @@ def merge_latest(
     ``existing_instant`` orders stored rows and defaults to parsing their ISO 8601
     ``received_at`` text.  Null instants lose.  At equal instants the incoming row wins,
     then the row with the larger hash.  A winning row replaces the whole stored row,
-    nulls included; stored keys absent from ``incoming`` stay as they are.
+    nulls included; stored keys absent from ``incoming`` stay as they are.  ``buckets`` tells that
+    ``existing`` is bucketed by ``key``, and how.
     """
-    inst = F.col(instant) if isinstance(instant, str) else instant
-    staged_in = incoming.withColumn(f"{_P}ts", inst).withColumn(f"{_P}src", F.lit(0))
-    untouched = None
+
+    def staged(df: DataFrame, at: Column | str) -> DataFrame:
+        hashed = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        return df.withColumns({f"{_P}ts": F.col(at) if isinstance(at, str) else at, f"{_P}h": hashed})
+
     if existing is not None:
-        split = split_by_batch_keys(existing, incoming, key)
-        if split is not None:
-            existing, untouched = split
-    if existing is None:
-        combined = staged_in
-    else:
-        if existing_instant is None:
-            ex_inst = parse_instant(F.col("received_at"))
-        elif isinstance(existing_instant, str):
-            ex_inst = F.col(existing_instant)
-        else:
-            ex_inst = existing_instant
-        staged_ex = existing.withColumn(f"{_P}ts", ex_inst).withColumn(f"{_P}src", F.lit(1))
-        combined = union_evolving(staged_ex, staged_in)
-    data_cols = [c for c in combined.columns if not c.startswith(_P)]
-    combined = combined.withColumn(f"{_P}h", F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]))
-    winners = latest_per_key(
-        combined,
-        key,
-        [F.col(f"{_P}ts").desc_nulls_last(), F.col(f"{_P}src").asc(), F.col(f"{_P}h").desc()],
+        existing = staged(existing, parse_instant(F.col("received_at")) if existing_instant is None else existing_instant)
+    winners = newest_per_key(
+        existing, staged(incoming, instant), key, f"{_P}ts", f"{_P}h", f"{_P}src", buckets
     )
-    result = winners.select(*[F.col(f"`{c}`") for c in data_cols])
-    if untouched is not None:
-        result = result.unionByName(untouched, allowMissingColumns=True)
-    return result
\ No newline at end of file
+    return winners.select(*[F.col(f"`{c}`") for c in winners.columns if not c.startswith(_P)])

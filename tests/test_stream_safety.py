@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from eventflat.operators.decode import parse_bodies
-from eventflat.plans import flat_table
+from eventflat.plans import flat_table, raw_table
 from eventflat.sources.landing import delivery_stream, land_deliveries
 from eventflat.sources.tables import SnapshotTable
 from eventflat.streaming import ingest as streaming
@@ -52,6 +52,27 @@ def test_stop_before_the_commit_note_keeps_counts_exact(spark, work_dir, monkeyp
     assert [tuple(r) for r in counts.read().collect()] == [("view", 3)]
 
 
+def test_mark_of_a_stopped_write_does_not_pass_to_another_job(spark, work_dir, monkeypatch):
+    table = SnapshotTable(spark, f"{work_dir}/raw", key="message_id")
+    land_deliveries(deliveries(spark, ["m1", "m2"]), f"{work_dir}/landing", 1)
+
+    def run():
+        streaming.stream_raw_ingest(spark, delivery_stream(spark, f"{work_dir}/landing"), table, f"{work_dir}/cp")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SnapshotTable, "_write_bucketed", stop)
+        try:
+            run()
+        except Exception as error:
+            assert "stopped" in str(error)
+    raw_table.ingest(spark, deliveries(spark, ["other"]), table)
+    run()
+    assert {r["message_id"] for r in table.read().collect()} == {"m1", "m2", "other"}
+
+
 def test_items_that_repeat_a_key_keep_their_event(spark):
     body = '{"event_name": "view", "items": [{"item_id": "A", "note": 1, "note": 2}]}'
     row = parse_bodies(spark.createDataFrame([(body,)], "body string")).first()

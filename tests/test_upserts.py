@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventflat.operators.upsert import split_by_batch_keys
 from eventflat.plans import flat_table, queue_reports, raw_table
 from eventflat.sources.landing import delivery_stream, land_deliveries
 from eventflat.sources.tables import SnapshotTable
@@ -140,33 +139,62 @@ def test_event_name_counts_follow_the_raw_table(spark, work_dir):
     assert counts == want
 
 
-def test_split_and_whole_table_merges_agree(spark, work_dir):
-    t = tables("sf0.01")
-    queue = spark.read.parquet(f"{t}/queue_messages.parquet")
-    stored_raw = spark.read.parquet(f"{t}/raw_snapshot.parquet")
-    stored_flat = spark.read.parquet(f"{t}/flat_snapshot.parquet")
-    # A batch of 500 freshly flattened rows, small against the stored flat table.
-    fresh = flat_table.flatten_for(stored_raw, stored_flat).orderBy("id").limit(500)
+def _delivery(message_id, minute, name):
+    """A made-up delivery."""
+    at = dt.datetime(2026, 3, 2, 8, minute, tzinfo=dt.timezone.utc)
+    return message_id, at, f'{{"event_name": "{name}", "items": []}}'
 
-    def run():
-        raw = raw_table.raw_as_text(raw_table.upsert_raw(stored_raw, queue))
-        flat = flat_table.merge_flat(stored_flat, fresh)
-        return raw.collect(), flat.collect()
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    # The stored tables are about 200 and 260 KB: a 180 KB budget makes them "large"
-    # while the batch key sets still fit, which forces the split path.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(180 * 1024))
-    assert split_by_batch_keys(stored_raw, queue, "message_id") is not None
-    assert split_by_batch_keys(stored_flat, fresh, "id") is not None
-    try:
-        split_raw, split_flat = run()
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        whole_raw, whole_flat = run()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert sorted(map(tuple, split_raw), key=str) == sorted(map(tuple, whole_raw), key=str)
-    assert sorted(map(tuple, split_flat), key=str) == sorted(map(tuple, whole_flat), key=str)
+
+def _exchanges(df):
+    """(reads buckets, shuffles) of the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Bucketed: true" in plan, plan.count("Exchange hashpartitioning")
+
+
+def test_repeated_and_null_keys_merge_alike_on_both_layouts(spark, work_dir):
+    """A bucketed table and a plain one of any size give one row for each key, null included."""
+    schema = "message_id string, received_at timestamp, body string"
+    first = spark.createDataFrame([_delivery(f"m{i}", i % 50, "view") for i in range(400)], schema)
+    stored = raw_table.upsert_raw(None, first)
+    repeated = stored.unionByName(stored.limit(50).withColumn("received_at", F.lit("2026-03-02T08:30:00+00:00")))
+    with_null = repeated.unionByName(stored.limit(6).withColumn("message_id", F.lit(None).cast("string")))
+    batch = spark.createDataFrame(
+        [_delivery("m3", 59, "late"), _delivery("m3", 58, "x"), _delivery("m49", 0, "stale"), _delivery("m7", 7, "tie"), _delivery("new", 1, "view"), _delivery(None, 0, "old")], schema
+    )
+
+    def rows(df):
+        return sorted(map(tuple, raw_table.raw_as_text(df).collect()), key=str)
+
+    for name, existing in (("a", repeated), ("b", with_null)):
+        table = SnapshotTable(spark, f"{work_dir}/{name}", key="message_id", buckets=5)
+        table.write(existing)
+        in_place = raw_table.upsert_raw(table.read(), batch, buckets=table.buckets())
+        if name == "a":
+            assert _exchanges(in_place) == (True, 1)
+        whole = rows(raw_table.upsert_raw(existing, batch))
+        assert rows(in_place) == whole and len(whole) == 402
+
+
+def test_stored_flat_rows_stay_in_place(spark, work_dir):
+    t = tables("sf0.01")
+    stored = spark.read.parquet(f"{t}/flat_snapshot.parquet")
+    fresh = flat_table.flatten_for(spark.read.parquet(f"{t}/raw_snapshot.parquet"), stored)
+    table = SnapshotTable(spark, f"{work_dir}/flat", key="id", buckets=5)
+    table.write(stored)
+    whole, in_place = flat_table.merge_flat(stored, fresh), flat_table.merge_flat(table.read(), fresh, buckets=5)
+    assert _exchanges(in_place) == (True, 1)
+    assert sorted(map(tuple, in_place.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_snapshots_can_be_registered_again_and_old_ones_go(spark, work_dir):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "`the id` string, `x.y` int")
+    table = SnapshotTable(spark, f"{work_dir}/t", key="the id", buckets=3, keep=2)
+    for _ in range(4):
+        table.write(rows)
+    assert table.complete_versions() == [3, 4]
+    spark.sql(f"DROP TABLE {table._catalog_name(4)}")
+    again = SnapshotTable(spark, f"{work_dir}/t", key="the id")
+    assert sorted(map(tuple, again.read().collect())) == [("a", 1), ("b", 2)] and again.buckets() == 3
 
 
 def test_event_counts_recover_after_stop_between_writes(spark, work_dir):
