@@ -58,34 +58,29 @@ def newest_per_key(
     Adds the column ``source``: 0 for incoming rows, 1 for stored ones.  Null instants lose.  Null keys count as one key.
 
     ``buckets`` tells that ``stored`` is bucketed by ``key``, and how.  Each side then picks its own best rows and the two are
-    joined bucket by bucket, so stored rows stay where they are.  Null keys don't join; a stored
-    table that has any is shuffled with the incoming rows, as one without buckets is.
+    joined bucket by bucket, so stored rows stay where they are.  Only stored rows without a key, which don't join, move to the
+    incoming side.
     """
     order = [F.col(instant).desc_nulls_last(), F.col(source).asc(), F.col(tie).desc()]
     incoming = incoming.withColumn(source, F.lit(0))
     if stored is None:
         return latest_per_key(incoming, key, order)
     stored = stored.withColumn(source, F.lit(1))
-    both = union_evolving(stored, incoming)
-    if not buckets or not stored.where(F.col(key).isNull()).isEmpty():
-        return latest_per_key(both, key, order)
+    if not buckets:
+        return latest_per_key(union_evolving(stored, incoming), key, order)
+    arriving = union_evolving(stored.where(F.col(key).isNull()), incoming)
 
     def packed(df: DataFrame, name: str) -> DataFrame:
-        best = latest_per_key(df, key, order)
-        fields = [
-            (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in both.schema
-        ]
-        return best.select(F.col(key).alias(f"{name}_key"), F.struct(*fields).alias(name))
-
-    old, new = packed(stored, f"{_P}old"), packed(incoming.repartition(buckets, key), f"{_P}new")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in arriving.schema if f.name not in df.columns]
+        return latest_per_key(df, key, order).select(F.col(key).alias(f"{name}_key"), F.struct("*", *missing).alias(name))
+
+    old = packed(stored.where(F.col(key).isNotNull()), f"{_P}old")
+    new = packed(arriving.repartition(buckets, key), f"{_P}new")
     joined = old.join(new, F.col(f"{_P}old_key") == F.col(f"{_P}new_key"), "full_outer")
-    old_at, new_at = F.col(f"{_P}old")[instant], F.col(f"{_P}new")[instant]
-    keeps_old = F.col(f"{_P}new").isNull() | F.coalesce(old_at > new_at, old_at.isNotNull() & F.col(f"{_P}old").isNotNull())
-    row = F.when(keeps_old, F.col(f"{_P}old")).otherwise(F.col(f"{_P}new"))
-    return joined.select(row.alias(f"{_P}row")).select(
-        *[F.col(f"{_P}row").getField(f.name).alias(f.name) for f in both.schema]
-    )
+    old_row, new_row = F.col(f"{_P}old"), F.col(f"{_P}new")
+    newer = F.coalesce(old_row[instant] > new_row[instant], old_row[instant].isNotNull())
+    row = F.when(new_row.isNull() | (old_row.isNotNull() & newer), old_row).otherwise(new_row)
+    return joined.select(row.alias(f"{_P}row")).select(f"{_P}row.*")
 
 
 def merge_latest(
