@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflat.session import new_work_dir
+from eventflat.sources import fs
+
+# Folders that ``stored`` wrote in this process and that are still there.
+_written: list[str] = []
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(spark: SparkSession) -> None:
+    """Remove what ``stored`` wrote in this process.  For callers that have written all results which depend on it."""
+    while _written:
+        fs.delete_own(spark, _written.pop())
+
+
 def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """``df``, marked for broadcast if it is counted to have at most ``limit`` rows.
 

@@ -11,7 +11,7 @@ training, since a model finds text that it has seen too likely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,49 +73,74 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
 def _discounts(counts: DataFrame) -> list[float]:
     """How much to take off counts of one, two, and three or more."""
-    row = counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(1, x) for x in row)
+    return _discounts_of(counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first())
+
+
+def _discounts_of(having: Iterable[int]) -> list[float]:
+    """The discounts, from how many n-grams have a count of one, two, three and four."""
+    n1, n2, n3, n4 = (max(1, x) for x in having)
     share = n1 / (n1 + 2 * n2)
     return [min(i - 0.1, max(0.1, i - (i + 1) * share * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
+def _odds_of_last(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Odds of each last byte (column) after each context (row), seen or not, from counts and the odds without the context."""
+    off = np.array([0, *_discounts_of((counts == i).sum() for i in (1, 2, 3, 4))])[np.minimum(counts, 3)]
+    total = counts.sum(1, keepdims=True)
+    leave = np.where(total > 0, off.sum(1, keepdims=True) / np.maximum(total, 1), 1.0)
+    return (counts - off) / np.maximum(total, 1) + leave * below
+
+
+def _pair_odds(counts: DataFrame) -> DataFrame:
+    """(gram, p) of all 65,536 pairs of bytes, from the counts (gram, n) of those seen."""
+    found = counts.toPandas()  # at most as many rows
+    pairs = np.zeros(1 << 16, np.int64)
+    pairs[found["gram"]] = found["n"]
+    pairs = pairs.reshape(256, 256)
+    single = _odds_of_last((pairs > 0).sum(0)[None, :], np.full((1, 256), 1 / 256))
+    table = pa.table({"gram": np.arange(1 << 16), "p": _odds_of_last(pairs, single).ravel()})
+    return stored(counts.sparkSession.createDataFrame(table).coalesce(1), "ngram-odds")
+
+
 def train(texts: DataFrame) -> tuple[dict[int, DataFrame], dict[int, DataFrame]]:
-    """(odds (gram, p) of seen n-grams by n, odds (context, leave) of leaving a context by its length) from all of ``texts`` (text)."""
+    """(odds (gram, p) of seen n-grams by n, odds (context, leave) of leaving a context by its length) from all of ``texts`` (text).
+
+    The odds of pairs of bytes are complete, so shorter n-grams aren't needed.
+    """
     counts = {ORDER: stored(count_grams(texts), "ngrams")}
-    for n in range(ORDER - 1, 0, -1):
+    for n in range(ORDER - 1, 1, -1):
         counts[n] = counts[n + 1].groupBy(_suffix(n).alias("gram")).agg(F.count("*").alias("n"))
-    seen, left = {}, {}
-    for n in range(1, ORDER + 1):
+    seen, left = {2: _pair_odds(counts[2])}, {}
+    for n in range(3, ORDER + 1):
         off = _discounts(counts[n])
         discount = F.element_at(F.array(*map(F.lit, off)), F.least(F.col("n"), F.lit(3)).cast("int"))
         grams = counts[n].withColumn("context", F.shiftright("gram", 8)).withColumn("off", discount)
         contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("leave"))
         contexts = stored(contexts, "ngram-contexts")
-        joined, below = _with_shorter(grams.join(contexts, "context"), seen.get(n - 1), n)
-        p = (F.col("n") - F.col("off")) / F.col("total") + F.col("leave") * below
+        joined = _with_shorter(grams.join(contexts, "context"), seen[n - 1], n)
+        p = (F.col("n") - F.col("off")) / F.col("total") + F.col("leave") * F.col("below")
         seen[n] = stored(joined.select("gram", p.alias("p")), "ngram-odds")
         left[n - 1] = contexts.select("context", "leave")
     return seen, left
 
 
-def _with_shorter(grams: DataFrame, shorter: DataFrame | None, n: int) -> tuple[DataFrame, Column]:
-    """``grams`` joined to the odds of their last n - 1 bytes, and these odds."""
-    if shorter is None:
-        return grams, F.lit(1 / 256)
+def _with_shorter(grams: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
+    """``grams`` with the odds of their last n - 1 bytes as ``below``."""
     shorter = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-    return grams.withColumn("suffix", _suffix(n - 1)).join(shorter, "suffix"), F.col("below")
+    # Pairs of bytes are few whatever the text.
+    return grams.withColumn("suffix", _suffix(n - 1)).join(F.broadcast(shorter) if n == 3 else shorter, "suffix")
 
 
 def gram_costs(grams: DataFrame, seen: dict[int, DataFrame], left: dict[int, DataFrame]) -> DataFrame:
     """(gram, cost) for each of the distinct ``grams`` (gram); unseen ones leave their context for a shorter one."""
     wanted = {ORDER: grams.select("gram")}
-    for n in range(ORDER - 1, 0, -1):
+    for n in range(ORDER - 1, 2, -1):
         wanted[n] = wanted[n + 1].select(_suffix(n).alias("gram")).distinct()
-    odds = None
-    for n in range(1, ORDER + 1):
+    odds = seen[2]
+    for n in range(3, ORDER + 1):
         found = wanted[n].join(seen[n], "gram", "left").withColumn("context", F.shiftright("gram", 8)).join(left[n - 1], "context", "left")
-        found, below = _with_shorter(found, odds, n)
-        odds = found.select("gram", F.coalesce("p", F.coalesce("leave", F.lit(1.0)) * below).alias("p"))
+        backed_off = F.coalesce("leave", F.lit(1.0)) * F.col("below")
+        odds = _with_shorter(found, odds, n).select("gram", F.coalesce("p", backed_off).alias("p"))
     return odds.select("gram", F.round(-F.log("p") * STEPS).cast("long").alias("cost"))
 
 
@@ -162,6 +187,7 @@ def document_costs(docs: DataFrame, texts: DataFrame, common_grams: int = COMMON
     )
     kinds = "at long, row long, doc_id long, lang string, n_scored long, cost long, grams array<long>, times array<long>"
     scored = stored(rows.mapInArrow(lambda b: _score(b, common), kinds), "document-ngrams")
+    common.destroy()
     rare = scored.select("at", F.inline(F.arrays_zip("grams", "times"))).withColumnRenamed("grams", "gram")
     rare = rare.join(costs.select("gram", F.col("cost").alias("each")), "gram").groupBy("at").agg(F.sum(F.col("times") * F.col("each")).alias("rare"))
     cost = (F.col("cost") + F.coalesce("rare", F.lit(0))) / STEPS
