@@ -3,12 +3,15 @@
 Every stage takes the documents that the one before kept and is written before the next begins:
 text unlike trusted text goes, one document of each near-duplicate group stays, documents that
 repeat benchmark items go, sources are mixed to their target weights, and the mix is shuffled into shards.
+
+A stage first removes the intermediate tables of earlier ones.  So its input has to be written, not only planned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventflat.llm.components import remove_stored
 from eventflat.llm.contamination import drop_contaminated
 from eventflat.llm.mixing import mixed_documents
 from eventflat.llm.near_duplicates import drop_near_duplicates
@@ -18,22 +21,27 @@ from eventflat.session import new_work_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    remove_stored(spark)
     return drop_low_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    remove_stored(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    remove_stored(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    remove_stored(spark)
     return mixed_documents(docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    remove_stored(spark)
     return shuffle_into_shards(docs, ["doc_id", "text"])
 
 
