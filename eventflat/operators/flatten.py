@@ -169,7 +169,11 @@ def keep_spellings_apart(existing: DataFrame, incoming_columns: list[str]) -> Da
     stored = [c for c in existing.columns if c.lower() not in _FIXED_LOWER]
     keys = {key_of_column(c) for c in [*stored, *incoming_columns]}
     names = {c: param_column_name(c, keys) for c in stored if key_of_column(c) == c}
-    return existing.select(*[F.col(quote(c)).alias(names.get(c, c)) for c in existing.columns])
+    renamed = {c: name for c, name in names.items() if name != c}
+    # Only these get an alias: the optimizer's constraints on a row's hash double with every aliased column.
+    return existing.select(
+        *[F.col(quote(c)).alias(renamed[c]) if c in renamed else F.col(quote(c)) for c in existing.columns]
+    )
 
 
 # --- the flatten ----------------------------------------------------------------------

@@ -16,6 +16,8 @@ shuffled, into as many partitions as it has buckets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +51,12 @@ def newest_per_key(
     incoming: DataFrame,
     key: str,
     instant: str,
-    tie: str,
+    tie: Callable[[DataFrame], Column],
     source: str,
     buckets: int | None = None,
 ) -> DataFrame:
-    """One row for each key of both frames: the latest ``instant``, then the incoming one, then the greater ``tie``.
+    """One row for each key of both frames: the latest ``instant``, then the incoming one, then the greater ``tie``,
+    an expression made for either frame.
 
     Adds the column ``source``: 0 for incoming rows, 1 for stored ones.  Null instants lose.  Null keys count as one key.
 
@@ -61,21 +64,26 @@ def newest_per_key(
     joined bucket by bucket, so stored rows stay where they are.  Only stored rows without a key, which don't join, move to the
     incoming side.
     """
-    order = [F.col(instant).desc_nulls_last(), F.col(source).asc(), F.col(tie).desc()]
+    def best(df: DataFrame, last: Column) -> DataFrame:
+        return latest_per_key(df, key, [F.col(instant).desc_nulls_last(), F.col(source).asc(), last.desc()])
+
+    arrived = tie(incoming)
     incoming = incoming.withColumn(source, F.lit(0))
     if stored is None:
-        return latest_per_key(incoming, key, order)
+        return best(incoming, arrived)
+    kept = tie(stored)
+    either = F.when(F.col(source) == 0, arrived).otherwise(kept)
     stored = stored.withColumn(source, F.lit(1))
     if not buckets:
-        return latest_per_key(union_evolving(stored, incoming), key, order)
+        return best(union_evolving(stored, incoming), either)
     arriving = union_evolving(stored.where(F.col(key).isNull()), incoming)
 
-    def packed(df: DataFrame, name: str) -> DataFrame:
+    def packed(df: DataFrame, last: Column, name: str) -> DataFrame:
         missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in arriving.schema if f.name not in df.columns]
-        return latest_per_key(df, key, order).select(F.col(key).alias(f"{name}_key"), F.struct("*", *missing).alias(name))
+        return best(df, last).select(F.col(key).alias(f"{name}_key"), F.struct("*", *missing).alias(name))
 
-    old = packed(stored.where(F.col(key).isNotNull()), f"{_P}old")
-    new = packed(arriving.repartition(buckets, key), f"{_P}new")
+    old = packed(stored.where(F.col(key).isNotNull()), kept, f"{_P}old")
+    new = packed(arriving.repartition(buckets, key), either, f"{_P}new")
     joined = old.join(new, F.col(f"{_P}old_key") == F.col(f"{_P}new_key"), "full_outer")
     old_row, new_row = F.col(f"{_P}old"), F.col(f"{_P}new")
     newer = F.coalesce(old_row[instant] > new_row[instant], old_row[instant].isNotNull())
@@ -102,12 +110,12 @@ def merge_latest(
     """
 
     def staged(df: DataFrame, at: Column | str) -> DataFrame:
-        hashed = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        return df.withColumns({f"{_P}ts": F.col(at) if isinstance(at, str) else at, f"{_P}h": hashed})
+        return df.withColumn(f"{_P}ts", F.col(at) if isinstance(at, str) else at)
+
+    def row_hash(df: DataFrame) -> Column:
+        return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if not c.startswith(_P)])
 
     if existing is not None:
         existing = staged(existing, parse_instant(F.col("received_at")) if existing_instant is None else existing_instant)
-    winners = newest_per_key(
-        existing, staged(incoming, instant), key, f"{_P}ts", f"{_P}h", f"{_P}src", buckets
-    )
+    winners = newest_per_key(existing, staged(incoming, instant), key, f"{_P}ts", row_hash, f"{_P}src", buckets)
     return winners.select(*[F.col(f"`{c}`") for c in winners.columns if not c.startswith(_P)])
