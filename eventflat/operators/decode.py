@@ -50,6 +50,13 @@ FORM_TEXT_INVALID = "text_invalid"
 
 _P = "__eventflat_dec_"
 
+# Everything up to a JSON number that Spark's reader would print otherwise, such as 1.50, 1e3 or -0, and that number.
+# Strings and plain integers are passed over whole; each match starts where the last one ended.
+_REPRINTED_NUMBER = (
+    r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\[\s\S])*+"|(?!-0(?![0-9]))-?[0-9]++(?![.eE]))*+)'
+    r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+)
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{_P}{name}`")
@@ -119,13 +126,15 @@ def scan_declared_schema(df: DataFrame, body: str = "body") -> DataFrame:
     """Read each body against the event schema without decoding item text.
 
     Adds the five event fields and ``item_count``: the length of ``items`` when it is
-    a JSON array of objects (null elements included), else null.  Bodies that are not
-    JSON objects give nulls.
+    a JSON array of objects (null elements included), else null.  A number in a text field keeps
+    the digits it was sent with.  Bodies that are not JSON objects give nulls.
     """
     _keep_repeated_keys(df)
     b = F.col(body)
+    # Quoted, a number reaches text fields as it stands; a fraction is no event time either way.
+    quoted = F.regexp_replace(b, _REPRINTED_NUMBER, '$1"$2"')
     staged = df.withColumn(f"{_P}probe", F.from_json(b, _ITEMS_AS_VARIANT, _PROBE_OPTIONS)).withColumn(
-        f"{_P}typed", F.from_json(b, BODY_SCHEMA, JSON_OPTIONS)
+        f"{_P}typed", F.from_json(quoted, BODY_SCHEMA, JSON_OPTIONS)
     )
     t = _c("typed")
     is_object = _c("probe").isNotNull() & _c("probe").getField(_NOT_OBJECT).isNull()

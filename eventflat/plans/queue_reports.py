@@ -30,11 +30,13 @@ from eventflat.operators.decode import (
     scan_declared_schema,
 )
 from eventflat.operators.flatten import param_keys
+from eventflat.operators.parallelism import spread
 from eventflat.operators.report import top_counts
 from eventflat.operators.sequence import number_rows
 from eventflat.operators.upsert import latest_per_key
+from eventflat.plans import raw_table
 from eventflat.session import new_work_dir
-from eventflat.sources.tables import read_table
+from eventflat.sources.tables import SnapshotTable, read_table
 
 _MICROS = 1_000_000.0
 
@@ -107,22 +109,24 @@ def normalize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_scan_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct body read against the event schema, item text left as it is."""
-    bodies = _queue(spark, tables_dir).select("body").distinct()
-    scanned = scan_declared_schema(bodies)
+    scanned = scan_declared_schema(spread(_queue(spark, tables_dir).select("body")))
     return scanned.select(
         sha256_hex(F.col("body")).alias("body_sha256"),
         "event_timestamp", "user_id", "event_name", "platform", "replay_timestamp", "item_count",
-    )
+    ).dropDuplicates(["body_sha256"])
 
 
 def quarantine_corrupt_bodies(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct deliveries whose body or payload cannot be decoded, with a reason.
 
-    The quarantined rows are written beside the raw table's snapshots (under
-    ``work_dir``) and returned as read back.
+    The deliveries are loaded into a raw table, ``work_dir``/raw, which keeps only the latest version of each
+    message.  Every corrupt delivery goes to ``work_dir``/quarantine beside it; these rows are returned as read back.
     """
+    root = work_dir or new_work_dir(spark, "quarantined-load")
+    queue = _queue(spark, tables_dir)
+    raw_table.ingest(spark, queue, SnapshotTable(spark, f"{root}/raw", key="message_id"))
     parsed = (
-        parse_bodies(_queue(spark, tables_dir).select("message_id", "received_at", "body"))
+        parse_bodies(queue.select("message_id", "received_at", "body"))
         .filter(F.col("corrupt_body").isNotNull())
         .dropDuplicates(["message_id", "received_at", "body"])
     )
@@ -132,9 +136,8 @@ def quarantine_corrupt_bodies(spark: SparkSession, tables_dir: str, work_dir: st
         .otherwise(F.lit("not_json"))
     )
     out = parsed.select("message_id", "received_at", "body", reason.alias("reason"))
-    target = f"{work_dir or new_work_dir(spark, 'raw')}/quarantine"
-    out.write.parquet(target)
-    return spark.read.parquet(target)
+    out.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def read_message_batches(spark: SparkSession, tables_dir: str, batch_size: int = 10, work_dir: str | None = None) -> DataFrame:
@@ -298,10 +301,15 @@ def schema_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, tables_dir: str, threshold_micros: int = 86_400_000_000) -> DataFrame:
     """Deliveries whose event happened more than ``threshold_micros`` before sending."""
-    queue = _queue(spark, tables_dir).dropDuplicates(["message_id", "received_at", "body"])
-    scanned = scan_declared_schema(queue.select("message_id", "received_at", "body", "sent_at"))
+    scanned = scan_declared_schema(spread(_queue(spark, tables_dir).select("message_id", "received_at", "body", "sent_at")))
     lag = F.unix_micros(F.col("sent_at")) - F.col("event_timestamp")
-    return scanned.filter(F.col("event_timestamp").isNotNull() & (lag > F.lit(threshold_micros))).select(
+    # Repeats are found on the few late rows, by the body's hash.
+    unique = (
+        scanned.withColumn("body", sha256_hex(F.col("body")))
+        .select("message_id", "received_at", "body", "sent_at", "event_timestamp")
+        .dropDuplicates(["message_id", "received_at", "body"])
+    )
+    return unique.filter(F.col("event_timestamp").isNotNull() & (lag > F.lit(threshold_micros))).select(
         "message_id",
         "received_at",
         "event_timestamp",
@@ -311,12 +319,21 @@ def late_events(spark: SparkSession, tables_dir: str, threshold_micros: int = 86
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate p50, p90 and p99 send-to-receipt delay per platform."""
-    platform_schema = T.StructType([T.StructField("platform", T.StringType())])
-    queue = _queue(spark, tables_dir).select(
-        F.from_json(F.col("body"), platform_schema, JSON_OPTIONS).getField("platform").alias("platform"),
-        _latency_s().alias("latency"),
-    ).filter(F.col("latency").isNotNull())
+    """Approximate p50, p90 and p99 send-to-receipt delay per platform.
+
+    A message counts, with all its deliveries, for the platform that its latest version names.
+    """
+    deliveries = _queue(spark, tables_dir)
+    platform = scan_declared_schema(spread(deliveries.select("message_id", "received_at", "body"))).select(
+        "message_id", "received_at", F.struct("platform").alias("sent_from")
+    )
+    latest = platform.groupBy("message_id").agg(F.max_by("sent_from", "received_at").alias("latest"))
+    delays = deliveries.select(F.col("message_id").alias("id"), _latency_s().alias("latency"))
+    queue = (
+        delays.filter(F.col("latency").isNotNull())
+        .join(latest, F.col("id").eqNullSafe(F.col("message_id")))
+        .select(F.col("latest.platform").alias("platform"), "latency")
+    )
     q = F.percentile_approx(F.col("latency"), [0.5, 0.9, 0.99], 10_000)
     agg = queue.groupBy("platform").agg(F.count(F.lit(1)).alias("deliveries"), q.alias("q"))
     return agg.select(
