@@ -3,9 +3,10 @@
 A logistic regression over hashed word n-grams tells licence families from other text, paragraph
 by paragraph.  Wrapped lines are joined first, and each line is also judged alone, since a list of notices may
 have no blank lines.  It learns from notice templates, whole and in part, and from a bounded sample of
-corpus paragraphs.  Its confidence limit is the highest that the sample's own
-paragraphs reach, so ordinary text stays below.  A family is reported only if the paragraph also has
-most words of one of its templates; a notice that no family explains is ``unknown``.
+corpus paragraphs.  Its confidence limit is the highest that held-out
+paragraphs of the sample reach, so ordinary text stays below.  A family is reported only if the paragraph also has most words of one
+of its templates, and every word pair that sets this template apart from similar ones of other families: "gnu lesser" is
+not "gnu general".  A notice that no family explains is ``unknown``.
 
 Everything runs as DataFrame expressions and Spark ML stages.
 """
@@ -21,29 +22,51 @@ from pyspark.sql import functions as F
 
 from eventflat.llm.text_arrays import row_key
 
-#: Customary notices by licence family, lower-cased and without punctuation.
+#: Customary notices and main sentences by licence family, lower-cased and without punctuation.
 TEMPLATES = [
     ("MIT", "released under the mit license"),
     ("MIT", "licensed under the mit license"),
     ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("MIT", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("Apache-2.0", "licensed under the apache license version 2 0"),
     ("Apache-2.0", "you may not use this file except in compliance with the license"),
-    ("GPL", "this work is licensed under the gnu general public license version 3"),
-    ("GPL", "this program is free software you can redistribute it under the terms of the gnu general public license"),
     ("BSD", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("BSD", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("BSD", "licensed under the 3 clause bsd license"),
-    ("CC-BY", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("CC-BY", "licensed under cc by 4 0"),
-    ("CC-BY-NC", "licensed under cc by nc 4 0"),
-    ("CC-BY-NC", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("ISC", "licensed under the isc license"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("EPL-2.0", "made available under the terms of the eclipse public license 2 0"),
+    ("CC0", "licensed under cc0 1 0 universal"),
+    ("Unlicense", "this is free and unencumbered software released into the public domain"),
     ("proprietary", "copyright all rights reserved"),
+    ("proprietary", "all rights reserved"),
 ]
+for family, name in [("GPL", "general"), ("LGPL", "lesser general"), ("AGPL", "affero general")]:
+    TEMPLATES += [
+        (family, f"this work is licensed under the gnu {name} public license version 3"),
+        (family, f"this program is free software you can redistribute it under the terms of the gnu {name} public license"),
+    ]
+for family, name in [
+    ("CC-BY", "attribution"),
+    ("CC-BY-SA", "attribution sharealike"),
+    ("CC-BY-ND", "attribution noderivatives"),
+    ("CC-BY-NC", "attribution noncommercial"),
+    ("CC-BY-NC-SA", "attribution noncommercial sharealike"),
+    ("CC-BY-NC-ND", "attribution noncommercial noderivatives"),
+]:
+    for version, scope in [("3 0", "unported"), ("4 0", "international")]:
+        TEMPLATES += [
+            (family, f"licensed under {family.lower().replace('-', ' ')} {version}"),
+            (family, f"licensed under a creative commons {name} {version} {scope} license"),
+        ]
 #: A paragraph with one of these speaks of licences, whether or not a template explains it.
 ANCHORS = ("license", "licence", "permission is", "redistribution", "rights reserved")
 OTHER, UNKNOWN = "other", "unknown"
 #: Corpus paragraphs that the classifier learns from.
 SAMPLE_PARAGRAPHS = 3000
+#: One in so many of them isn't learnt from but sets the confidence limit.
+HELD_OUT = 4
 #: Least part of a template's words that a confirmed paragraph has.
 AGREEMENT = 0.8
 FEATURES = 1 << 14
@@ -84,12 +107,36 @@ def _has_anchor(text: Column) -> Column:
     return found
 
 
-def _agreement(words: Column, family: Column | None = None) -> Column:
-    """The largest part of a template's words, of ``family`` or of any, that is among ``words``."""
-    known = F.array(*[F.struct(F.lit(f).alias("f"), F.array(*map(F.lit, sorted(set(t.split())))).alias("w")) for f, t in TEMPLATES])
+def word_pairs(text: str) -> set[str]:
+    words = text.split()
+    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+
+
+def distinguishing_pairs(family: str, template: str) -> list[str]:
+    """Word pairs that a template has and a similar template of another family lacks."""
+    words, found = set(template.split()), set()
+    for other, similar in TEMPLATES:
+        if other != family and len(words & set(similar.split())) >= AGREEMENT * len(words):
+            found |= word_pairs(template) - word_pairs(similar)
+    return sorted(found)
+
+
+def _agreement(words: Column, pairs: Column | None = None, family: Column | None = None) -> Column:
+    """The largest part of a template's words that is among ``words``.
+
+    With ``family`` only its templates count, and only those whose distinguishing pairs are all among ``pairs``; 0 if there is none.
+    """
+    def listed(texts: list[str]) -> Column:
+        return F.split(F.lit("|".join(texts)), "[|]") if texts else F.array().cast("array<string>")
+
+    known = F.array(*[
+        F.struct(F.lit(f).alias("f"), listed(sorted(set(t.split()))).alias("w"), listed(distinguishing_pairs(f, t)).alias("own"))
+        for f, t in TEMPLATES
+    ])
     if family is not None:
-        known = F.filter(known, lambda t: t["f"] == family)
-    return F.array_max(F.transform(known, lambda t: F.size(F.array_intersect(t["w"], words)) / F.size(t["w"])))
+        known = F.filter(known, lambda t: (t["f"] == family) & (F.size(F.array_except(t["own"], pairs)) == 0))
+    shares = F.transform(known, lambda t: F.size(F.array_intersect(t["w"], words)) / F.size(t["w"]))
+    return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
 def train(docs: DataFrame):
@@ -98,7 +145,7 @@ def train(docs: DataFrame):
     templates = spark.createDataFrame(TEMPLATES, "family string, template string").withColumn("words", F.split("template", " "))
     # A notice may be cut or stand within a longer sentence, so long parts of templates are examples too.
     n = F.size("words")
-    starts = F.explode(F.sequence(F.lit(0), F.least(F.lit(3), n - 4))).alias("start")
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.least(F.lit(3), n - 4)))).alias("start")
     cut = templates.select("family", "words", starts).select(
         "family", F.expr("slice(words, start + 1, size(words) - start)").alias("words")
     )
@@ -117,6 +164,7 @@ def train(docs: DataFrame):
     # Without any documents one empty example still gives the class.
     empty = spark.range(1).select(F.lit(OTHER).alias("family"), F.array().cast("array<string>").alias("words"))
     rows = cut.unionByName(other).unionByName(empty).repartition(4).cache()
+    held_out = (F.col("family") == OTHER) & (F.pmod(F.xxhash64("words"), F.lit(HELD_OUT)) == 0) & (F.size("words") > 0)
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
@@ -124,10 +172,10 @@ def train(docs: DataFrame):
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial"),
     ]
-    fitted = Pipeline(stages=stages).fit(rows)
+    fitted = Pipeline(stages=stages).fit(rows.where(~held_out))
     names = list(fitted.stages[0].labels)
     best = F.array_max(F.transform(vector_to_array("probability"), lambda p, i: F.when(i != names.index(OTHER), p)))
-    limit = fitted.transform(rows).where(F.col("family") == OTHER).agg(F.max(best)).first()[0]
+    limit = fitted.transform(rows.where(held_out)).agg(F.max(best)).first()[0]
     rows.unpersist()
     return fitted, names, max(0.5, limit or 0.0)
 
@@ -152,7 +200,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     best = F.array_max(
         F.transform(F.slice(probability, 1, len(names)), lambda p, i: F.when(F.get(families, i) != OTHER, F.struct(p.alias("p"), F.get(families, i).alias("f"))))
     )
-    agreement = _agreement(F.col("words"), F.col("best.f"))
+    agreement = _agreement(F.col("words"), F.col("pairs"), F.col("best.f"))
     judged = scored.withColumn("best", best).withColumn("agreement", agreement)
     confirmed = (F.col("best.p") >= limit) & (F.col("agreement") >= AGREEMENT)
     notice = F.struct(

@@ -129,6 +129,36 @@ def test_licenses(spark, documents):
     assert got == [(1, ["MIT"]), (2, ["Apache-2.0", "CC-BY-NC"]), (3, ["unknown"]), (4, []), (5, []), (5, []), (6, ["GPL"]), (7, ["CC-BY"]), (8, ["CC-BY-NC", "MIT"])]
 
 
+def test_related_licence_families_are_told_apart(spark, documents):
+    # Made-up notices in wordings that the templates don't have, with the family that each names.
+    gnu = "{} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation."
+    notices = [
+        ("GPL", gnu.format("This program", "General")),
+        ("LGPL", gnu.format("This library", "Lesser General")),
+        ("AGPL", gnu.format("This server", "Affero General")),
+        ("LGPL", "The module is licensed under the GNU Lesser General Public License, version 3."),
+        ("AGPL", "Our code is licensed under the GNU Affero General Public License version 3 or later."),
+        ("CC-BY", "All photos are licensed under CC BY 4.0."),
+        ("CC-BY-SA", "Text available under CC BY-SA 3.0."),
+        ("CC-BY-ND", "The report is licensed under CC BY-ND 4.0"),
+        ("CC-BY-NC-SA", "Slides: licensed under CC BY-NC-SA 4.0"),
+        ("CC-BY-NC-ND", "This article is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+        ("CC-BY-SA", "These notes are licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("CC-BY", "The book is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("ISC", "This tool is licensed under the ISC license."),
+        ("BSD", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that these conditions are met:"),
+        ("unknown", "Licensed under the Foobar Community License 7."),
+        ("unknown", "Licensed under CC BY-XY 4.0"),
+    ]
+    small = spark.createDataFrame([(i + 1, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = find_licenses(small.unionByName(documents.select((-F.col("doc_id") - 1).alias("doc_id"), "text"))).where("doc_id > 0")
+    got = {r["doc_id"]: r["licenses"] for r in found.collect()}
+    named = [(family, got[i + 1]) for i, (family, _) in enumerate(notices)]
+    # No notice names a wrong family, and nearly all name the right one.
+    assert [n for n in named if n[1] not in ([n[0]], ["unknown"])] == []
+    assert sum(n[1] == [n[0]] for n in named) >= len(named) - 1, named
+
+
 def test_targets_share_by_weight_up_to_the_limit(spark):
     sizes = {"a": 1000, "b": 10, "c": 300, "d": 0, None: 50}
     got = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame([*sizes.items()], "source string, source_size long")).collect()}
