@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflat.llm.components import broadcast_if_small, stored
-from eventflat.llm.text_arrays import LOWER, PrefixHash, byte_set, row_key, slabs, words
+from eventflat.llm.text_arrays import LOWER, ROW, PrefixHash, byte_set, row_key, slabs, words
 
 WINDOW_WORDS = 13
 #: Words of test items in one automaton.  More items make further automata, each passed in turn.
@@ -135,13 +135,15 @@ class ItemAutomaton:
         return hit, items
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, automaton_words: int = AUTOMATON_WORDS, keep_text: bool = False
+) -> DataFrame:
     """(doc_id, row, n_words, hit, items) for every row of ``docs`` (doc_id, text).
 
     ``hit`` lists the words that windows of ``benchmark`` (item_id, text) cover: the word's
     number and its byte range (start, end) in the UTF-8 text.  ``items`` lists the distinct
     ids of these items as text.  Null and empty texts have no words; an item without id hits but isn't
-    listed.  Other columns are ignored.
+    listed.  Other columns are ignored.  With ``keep_text`` the text comes along.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
@@ -159,7 +161,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, automaton_words: int =
         # About automaton_words words reach the driver at a time, and each task holds one automaton.
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group)
         automaton = spark.sparkContext.broadcast(ItemAutomaton([tuple(r) for r in own.collect()]))
-        found = _search(found, automaton, keep_text=group < groups - 1)
+        found = _search(found, automaton, keep_text=keep_text or group < groups - 1)
     return found
 
 
@@ -208,8 +210,49 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark items cover to a twentieth or more."""
     hits = benchmark_hits(docs, benchmark)
-    gone = hits.where(is_contaminated(F.size("hit"), F.col("n_words"))).select(F.col("row").alias("_row")).distinct()
-    return docs.join(broadcast_if_small(stored(gone, "contaminated")), row_key() == F.col("_row"), "left_anti")
+    gone = hits.where(is_contaminated(F.size("hit"), F.col("n_words"))).select(F.col("row").alias(ROW)).distinct()
+    return docs.join(broadcast_if_small(stored(gone, "contaminated")), row_key() == F.col(ROW), "left_anti")
+
+
+def remove_benchmark_spans(
+    docs: DataFrame, benchmark: DataFrame, span_words: int = WINDOW_WORDS, share: float = 0.05
+) -> DataFrame:
+    """(doc_id, text, n_words, n_removed) for every row of ``docs`` (doc_id, text), without its benchmark spans.
+
+    A span is a run of words that windows of ``benchmark`` (item_id, text) cover.  It is removed, from its first word to its last, if
+    it has at least ``span_words`` words or at least the part ``share`` of the document's.  ``n_removed``
+    counts the removed words.  Null texts stay null.  Other columns are ignored.
+    """
+    hits = benchmark_hits(docs, benchmark, keep_text=True)
+
+    def edges(step: int) -> Column:
+        """Hit words whose neighbour on one side isn't hit."""
+        return F.filter("hit", lambda h, i: ~((i + step >= 0) & F.get(F.col("hit"), i + step)["word"].eqNullSafe(h["word"] + step)))
+
+    spans = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
+
+    def words_of(s: Column) -> Column:
+        return s["last"]["word"] - s["first"]["word"] + 1
+
+    cut = F.filter(spans, lambda s: (words_of(s) >= span_words) | (words_of(s) >= share * F.col("n_words")))
+    return hits.withColumn("cut", cut).select(
+        "doc_id",
+        F.when(F.size("cut") == 0, F.col("text")).otherwise(_without("text", "cut")).alias("text"),
+        "n_words",
+        F.aggregate("cut", F.lit(0).cast("long"), lambda n, s: n + words_of(s)).alias("n_removed"),
+    )
+
+
+def _without(text: str, spans: str) -> Column:
+    """``text`` without the byte ranges of ``spans``, which are in order and lie between words."""
+    data, cut = F.encode(text, "UTF-8"), F.col(spans)
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(cut, lambda s: s["last"]["end"]))
+    ends = F.concat(F.transform(cut, lambda s: s["first"]["start"]), F.array(F.octet_length(text).cast("long")))
+    pieces = F.transform(
+        F.arrays_zip(starts.alias("a"), ends.alias("b")),
+        lambda p: F.decode(F.substring(data, (p["a"] + 1).cast("int"), (p["b"] - p["a"]).cast("int")), "UTF-8"),
+    )
+    return F.array_join(pieces, "")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every source gets a budget of words.  Whole epochs of the source come first.  For the rest of the
 budget, each document draws an exponential key divided by its quality weight, and the
 documents with the least keys are taken until their words fill it, so better
-documents are likelier.  Prefix sums run over blocks of neighbouring keys, never over a whole source.
+documents are likelier.  The last one is taken whole or not at all, whichever comes nearer to the budget.  Prefix sums run over blocks of neighbouring keys, never over a whole source.
 """
 
 from __future__ import annotations
@@ -59,8 +59,7 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     """(row, doc_id, size, source_size, target, taken) for every row of ``docs`` (doc_id, text, source).
 
     ``size`` is the document's words and ``taken`` how many of them the mix takes, repeats
-    counted: whole copies, and for one document of each source a part, which fills the
-    budget exactly.  The result depends on rows and seed alone.  Null sources are one source; null
+    counted, always in whole copies.  A source misses its target by half a document at most.  The result depends on rows and seed alone.  Null sources are one source; null
     and empty texts have size 0 and are never taken.  Other columns are ignored.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 1) / F.lit(float(1 << 53) + 1)
@@ -89,27 +88,21 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     target = F.round("target").cast("long")
     epochs = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
     room = target - epochs * F.col("source_size") - (F.col("start") + F.col("through") - F.col("size"))
-    taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", room))
+    taken = F.col("size") * (epochs + F.when(2 * room >= F.col("size"), 1).otherwise(0))
     return placed.select("row", "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The mix itself: ``docs`` with each row as often as it is taken.
+    """The mix itself: ``docs`` with each row as often as it is taken, always whole.
 
-    A document taken in part keeps its first words, joined by single spaces.  Rows that
-    repeat both doc_id and text are taken alike.
+    Rows that repeat both doc_id and text are taken alike.
     """
-    taken = mix_sources(docs, seed).where("taken > 0").groupBy("row").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    taken = broadcast_if_small(stored(taken.withColumnRenamed("row", "_row"), "taken"))
-    copies = F.expr("sequence(1, cast(ceil(_taken / _size) as int))")
-    rows = docs.withColumn("_row", row_key()).join(taken, "_row")
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    words = F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    text = F.when(left < F.col("_size"), F.array_join(F.slice(words, 1, left.cast("int")), " ")).otherwise(F.col("text"))
-    mixed = rows.withColumn("_copy", F.explode(copies)).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(left < F.col("_size"), F.length("text")).otherwise(F.col("n_chars")))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = mix_sources(docs, seed).where("taken > 0").groupBy("row").agg(F.max(F.expr("taken div size")).alias("copies"))
+    taken = broadcast_if_small(stored(taken, "taken"))
+    # Packed, the documents' own columns can have any names.
+    rows = docs.select(row_key().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return rows.join(taken, "row").select("given", copies).select("given.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

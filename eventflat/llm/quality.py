@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflat.llm.components import broadcast_if_small, stored
-from eventflat.llm.text_arrays import row_key, slabs
+from eventflat.llm.text_arrays import ROW, row_key, slabs
 
 ORDER = 5
 #: Costs are whole numbers of this part of a nat, so that their sums don't depend on the order.
@@ -240,8 +240,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, common_grams: int = COMMON
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the model rejects."""
-    rejected = score_quality(docs, labels).where("not kept").select(F.col("row").alias("_row")).distinct()
-    return docs.join(broadcast_if_small(rejected), row_key() == F.col("_row"), "left_anti")
+    rejected = score_quality(docs, labels).where("not kept").select(F.col("row").alias(ROW)).distinct()
+    return docs.join(broadcast_if_small(rejected), row_key() == F.col(ROW), "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

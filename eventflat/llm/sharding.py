@@ -86,8 +86,9 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, se
     """
     spark = df.sparkSession
     df = df.drop("shard", "slot")
-    columns = df.columns
-    by = [F.col(f"`{k}`") for k in keys]
+    # Packed, the rows' own columns can have any names.
+    df = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_given"))
+    by = [F.col("_given").getField(k) for k in keys]
     n_parts = 1 + df.count() // PART_ROWS
     rows = df.withColumns(
         {"_part": F.floor(_unit(seed, *by) * n_parts).cast("int"), "_hash": F.xxhash64(F.lit(seed + 1), *by)}
@@ -120,7 +121,7 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, se
     return (
         dealt.withColumn("_within", within)
         .join(F.broadcast(starts), ["shard", "_block"])
-        .select(*[F.col(f"`{c}`") for c in columns], "shard", (F.col("_start") + F.col("_within") - 1).alias("slot"))
+        .select("_given.*", "shard", (F.col("_start") + F.col("_within") - 1).alias("slot"))
     )
 
 

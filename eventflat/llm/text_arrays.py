@@ -22,6 +22,10 @@ CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * n
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+#: Column for row keys in joins with documents, whose own columns can have any ordinary name.
+ROW = "__eventflat_row__"
+
+
 def row_key() -> Column:
     """Names a row of documents by id and text; also tells rows apart that share an id or lack one."""
     return F.xxhash64(F.col("doc_id"), F.col("text"))

@@ -174,19 +174,24 @@ def test_targets_share_by_weight_up_to_the_limit(spark):
     assert got == pytest.approx({s: 2 * sizes[s] if s in full else weights[s] * level for s in sizes})
 
 
-def test_mix_fills_budgets_exactly(spark, documents):
+def test_mix_fills_budgets_with_whole_documents(spark, documents):
     odd = spark.createDataFrame([(None, None, None, None, None), (7, "", "en", "src1", 0)], DOCS)
     docs = documents.unionByName(odd)
     taken = mix_sources(docs)
     assert taken.where("taken > 2 * size or taken < 0").count() == 0 and taken.count() == docs.count()
-    by_target = taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
-    assert by_target.where("abs(taken - target) > 1").count() == 0
+    assert taken.where("size > 0 and taken % size != 0").count() == 0
+    by_target = taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("longest"))
+    assert by_target.where("abs(taken - target) > 1 + longest / 2").count() == 0
     words = F.size(F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda w: w != ""))
-    assert mixed_documents(docs).agg(F.sum(words)).first()[0] == taken.agg(F.sum("taken")).first()[0]
+    clashing = docs.withColumns({c: F.lit(1) for c in ("row", "copies", "given", "_row")})
+    mixed = mixed_documents(clashing)
+    assert mixed.columns == clashing.columns
+    assert mixed.agg(F.sum(words)).first()[0] == taken.agg(F.sum("taken")).first()[0]
+    assert mixed.select("doc_id", "text").exceptAll(docs.select("doc_id", "text").unionAll(docs.select("doc_id", "text"))).count() == 0
 
 
 def test_shards_are_exact(spark):
-    rows = spark.range(1003).select((F.col("id") % 400).alias("doc_id"), F.lit("other").alias("slot"), F.lit(None).alias("part"))
+    rows = spark.range(1003).select((F.col("id") % 400).alias("doc_id"), F.lit("other").alias("slot"), F.lit(None).alias("part"), F.lit(1).alias("_part"))
     got = shuffle_into_shards(rows, ["doc_id"], 7).collect()
     slots = Counter((r["shard"], r["slot"]) for r in got)
     sizes = Counter(r["shard"] for r in got)

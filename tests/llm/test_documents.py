@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from eventflat.llm.contamination import benchmark_hits, drop_contaminated
+from eventflat.llm.contamination import benchmark_hits, drop_contaminated, remove_benchmark_spans
 from eventflat.llm.fingerprints import compare_with_edits, fingerprints
 from eventflat.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from eventflat.llm.repeated_passages import remove_repeated_passages
@@ -117,6 +117,26 @@ def test_contaminated_documents_go(spark, docs, texts):
     assert drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == docs.count()
 
 
+def test_benchmark_spans_are_cut_out(spark):
+    # Made-up items of 20 and 4 words, planted in texts with accents and odd blanks.
+    long, short = " ".join(f"item{i}x" for i in range(20)), "vier kleine testwort hier"
+    own = " ".join(f"é own{i}" for i in range(100))
+    rows = {
+        1: (f"{own}\n{long.upper()}! {own}", f"{own}\n! {own}", 20),
+        2: (f"{own} {short} {own}", f"{own} {short} {own}", 0),
+        3: (f"ß {short}.", "ß .", 4),
+        4: (long, "", 20),
+        5: (f"{long} a {long}", " a ", 40),
+        6: (None, None, 0),
+        7: ("", "", 0),
+    }
+    docs = spark.createDataFrame([(i, text, 0) for i, (text, _, _) in rows.items()], "doc_id long, text string, row int")
+    items = spark.createDataFrame([(1, long), (2, short), (3, None)], "item_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_benchmark_spans(docs, items).collect()}
+    assert got == {i: (text, n) for i, (_, text, n) in rows.items()}
+    assert drop_contaminated(docs.withColumnRenamed("row", "_row"), items).columns == ["doc_id", "text", "_row"]
+
+
 def test_fingerprints_of_edited_texts(docs, texts):
     got = {r["doc_id"]: r for r in compare_with_edits(docs).collect()}
     order = sorted(texts, reverse=True)
