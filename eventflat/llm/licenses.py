@@ -1,6 +1,6 @@
 """Licence notices in documents.
 
-A logistic regression over hashed word n-grams tells licence families from other text, paragraph
+A logistic regression over the words and word pairs of customary notices tells licence families from other text, paragraph
 by paragraph.  Wrapped lines are joined first, and each line is also judged alone, since a list of notices may
 have no blank lines.  It learns from notice templates, whole and in part, and from a bounded sample of
 corpus paragraphs.  Its confidence limit is the highest that held-out
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,6 @@ SAMPLE_PARAGRAPHS = 3000
 HELD_OUT = 4
 #: Least part of a template's words that a confirmed paragraph has.
 AGREEMENT = 0.8
-FEATURES = 1 << 14
 #: Paragraphs end at lines without words and at line ends that end a sentence; other line ends are wraps.
 PARAGRAPH_END = r"(?<=[.!?])[ \t]*[\r\n]\s*|\r?\n[^\p{L}\p{N}\r\n]*\r?\n\s*"
 #: Template words that ordinary text is full of.
@@ -165,11 +164,13 @@ def train(docs: DataFrame):
     empty = spark.range(1).select(F.lit(OTHER).alias("family"), F.array().cast("array<string>").alias("words"))
     rows = cut.unionByName(other).unionByName(empty).repartition(4).cache()
     held_out = (F.col("family") == OTHER) & (F.pmod(F.xxhash64("words"), F.lit(HELD_OUT)) == 0) & (F.size("words") > 0)
+    # Other words say nothing about the family, so the model grows with the notices alone.
+    grams = sorted(set().union(*[word_pairs(t) | set(t.split()) for _, t in TEMPLATES]))
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="select *, concat(words, pairs) as grams from __THIS__"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
+        CountVectorizerModel.from_vocabulary(grams, inputCol="grams", outputCol="features").setBinary(True),
         LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial"),
     ]
     fitted = Pipeline(stages=stages).fit(rows.where(~held_out))
