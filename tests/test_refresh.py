@@ -8,9 +8,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from eventflat.operators.flatten import flatten_items
 from eventflat.plans import flat_table
+from eventflat.sources.csv_export import read_csv_back
 from eventflat.sources.landing import polls_in_order
 from eventflat.sources.tables import SnapshotTable
 
@@ -58,6 +60,17 @@ def test_report_of_a_flat_refresh_agrees_with_the_tables(spark, work_dir):
     assert report == expected and len(stored) < len(rows)
 
 
+def test_no_single_task_writes_the_exported_file(spark, work_dir, monkeypatch):
+    def alone(*args):
+        raise AssertionError("all rows in one task")
+
+    monkeypatch.setattr(DataFrame, "coalesce", alone)
+    flat_table.flat_refresh_report(spark, tables("sf0.001"), work_dir)
+    rows = read_csv_back(spark, f"{work_dir}/export/items_flat.csv")
+    merged = SnapshotTable(spark, f"{work_dir}/flat").read()
+    assert sorted(r["id"] for r in rows.select("id").collect()) == sorted(r["id"] for r in merged.select("id").collect())
+
+
 def test_polls_hold_every_delivery_in_arrival_order(spark):
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [(i, start + dt.timedelta(minutes=i % 97)) for i in range(400)] + [(400, None)]
