@@ -1,25 +1,18 @@
 """Follow redelivered messages and list what each later version changed.
 
-A stream keeps, for every message, the versions seen so far as keyed state.  Deliveries may arrive in any order, so a
+Each micro-batch of the stream adds its deliveries as a layer to a table of versions.  Deliveries may arrive in any order, so a
 version that turns up late changes two comparisons: its own and that of the version after it.  Both are then written again with
-a higher revision, and readers take the highest.  State and output files commit together with the
-batch, so a stopped query neither loses nor repeats a change.
+a higher revision, and readers take the highest.  Versions and changes are marked with their batch, so a stopped query, which
+takes its last batch up again, neither loses nor repeats a change.
 
-The state holds only texts and times.  Decoding and comparing happen in the row of each pair, without a further shuffle.
-The versions of one message stay in one task; they lie in RocksDB, not in memory, and a new one reads only its neighbours.
+A batch compares only versions of the messages that it brings.  It finds their earlier ones by one join with the stored layers.
+Decoding and comparing happen in the row of each pair, without a further shuffle.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_left, insort
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventflat.functions.columns import flat_id
 from eventflat.model import EVENT_FIELDS, ITEM_FIELDS
@@ -27,51 +20,31 @@ from eventflat.operators.decode import parse_bodies
 from eventflat.operators.flatten import indexed_items, indexed_params, starts_run
 from eventflat.operators.upsert import latest_per_key
 from eventflat.session import new_work_dir
-from eventflat.streaming.ingest import landed_polls
+from eventflat.sources.layers import LAYER, LayeredTable
+from eventflat.sources.tables import SnapshotTable
+from eventflat.streaming.ingest import batch_mark, landed_polls, run_batches
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PAIRS = "message_id string, at long, revision long, old_body string, new_body string"
 VALUE = "struct<part:string,id:string,field:string,{}>"
 CHANGES = f"message_id string, at long, revision long, changes array<{VALUE.format('old_value:string,new_value:string')}>"
 
-# Executors need not have this package installed to run the processor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class VersionPairs(StatefulProcessor):
-    """Pairs each version of a message with the one before it, again whenever either of them changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getMapState("versions", "at long", "body string")
-        self.revision = handle.getValueState("revision", "number long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        times = sorted(at for (at,) in self.versions.keys())
-        touched = set()
-        for batch in rows:
-            for at, body in zip(batch["at"].tolist(), batch["body"].tolist()):
-                known = self.versions.containsKey((at,))
-                if not known:
-                    insort(times, at)
-                # Of copies with one time the greatest text counts.
-                if not known or body > self.versions.getValue((at,))[0]:
-                    self.versions.updateValue((at,), (body,))
-                    touched.add(at)
-        if not touched:
-            return
-        revision = (self.revision.get()[0] if self.revision.exists() else 0) + 1
-        self.revision.update((revision,))
-        places = {bisect_left(times, at) for at in touched}
-        for place in sorted(places | {p + 1 for p in places}):
-            if 0 < place < len(times):
-                old, new = (self.versions.getValue((times[p],))[0] for p in (place - 1, place))
-                # Equal texts need no comparison, but must replace an earlier one.
-                pair = (None, None) if old == new else (old, new)
-                yield pd.DataFrame([(key[0], times[place], revision, *pair)], columns=[c.split()[0] for c in PAIRS.split(", ")])
 
-    def close(self) -> None:
-        pass
+def version_pairs(versions: DataFrame, layer: int) -> DataFrame:
+    """Each version of a message with the one before it, where either of them came or changed with ``layer``."""
+    # Of copies with one time the greatest text counts; one that was known before changes nothing.
+    best = F.max(F.struct("body", (-F.col(LAYER)).alias("since"))).alias("best")
+    in_order = Window.partitionBy("message_id").orderBy("at")
+    pairs = (
+        versions.groupBy("message_id", "at")
+        .agg(best)
+        .select("message_id", "at", "best.body", (F.col("best.since") == -layer).alias("fresh"))
+        .withColumn("old", F.lag(F.struct("body", "fresh")).over(in_order))
+        .where(F.col("old").isNotNull() & (F.col("fresh") | F.col("old.fresh")))
+    )
+    # Equal texts need no comparison, but must replace an earlier one.
+    differs = F.col("old.body") != F.col("body")
+    return pairs.select(
+        "message_id", "at", F.when(differs, F.col("old.body")).alias("old_body"), F.when(differs, F.col("body")).alias("new_body")
+    )
 
 
 def _with_values(df: DataFrame, body: str, out: str) -> DataFrame:
@@ -136,7 +109,7 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
         return F.when(leads(v, i) & ~old.eqNullSafe(new), row)
 
     changes = F.filter(F.transform("_all", change), lambda c: c.isNotNull())
-    return both.select("message_id", "at", "revision", changes.alias("changes"))
+    return both.select("message_id", "at", changes.alias("changes"))
 
 
 def follow_changes(deliveries: DataFrame, changes_dir: str, checkpoint_dir: str) -> None:
@@ -145,27 +118,34 @@ def follow_changes(deliveries: DataFrame, changes_dir: str, checkpoint_dir: str)
     Deliveries without a time or body are no versions.
     """
     spark = deliveries.sparkSession
-    seen = deliveries.select("message_id", F.unix_micros("received_at").alias("at"), "body").dropna(subset=["at", "body"])
-    pairs = seen.groupBy("message_id").transformWithStateInPandas(VersionPairs(), PAIRS, "Append", "None")
-    writer = (
-        compare_versions(pairs)
-        .writeStream.format("parquet")
-        .option("path", changes_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-    )
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
-    query.awaitTermination()
+    versions = LayeredTable(spark, f"{changes_dir}/versions", lambda layers: layers)
+    changes = SnapshotTable(spark, f"{changes_dir}/changes")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        mark = batch_mark(spark, checkpoint_dir, batch_id)
+        if changes.marked_version(mark) is not None:
+            return
+        layer = versions.files.marked_version(mark)
+        if layer is None:
+            seen = batch.select("message_id", F.unix_micros("received_at").alias("at"), "body").dropna(subset=["at", "body"])
+            versions.files.write(seen, mark=mark)
+            layer = versions.files.last_note["version"]
+        came = versions.layers([layer])
+        earlier = [number for number in versions.in_force() if number < layer]
+        if earlier:
+            ids = came.select(F.col("message_id").alias("came")).distinct()
+            known = versions.layers(earlier).join(ids, F.col("message_id").eqNullSafe(F.col("came")), "left_semi")
+            came = came.unionByName(known)
+        changes.write(compare_versions(version_pairs(came, layer)).withColumn("revision", F.lit(layer).cast("long")), mark=mark)
+
+    run_batches(deliveries, handle, checkpoint_dir)
 
 
 def read_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     """One row for each value that a version changed, with its old and new text."""
-    written = spark.read.schema(CHANGES).parquet(changes_dir)
+    changes = SnapshotTable(spark, f"{changes_dir}/changes")
+    paths = [changes.path_of(version) for version in changes.complete_versions()]
+    written = spark.read.schema(CHANGES).parquet(*paths) if paths else spark.createDataFrame([], CHANGES)
     latest = latest_per_key(written, ["message_id", "at"], [F.col("revision").desc()])
     return latest.select("message_id", F.timestamp_micros("at").alias("received_at"), F.inline("changes"))
 
