@@ -7,8 +7,12 @@ import hashlib
 import json
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from eventflat.model import EVENT_FIELDS, ITEM_FIELDS
 from eventflat.sources.landing import delivery_stream
+from eventflat.streaming import redeliveries
 from eventflat.streaming.redeliveries import follow_changes, read_changes
 
 T0 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
@@ -81,3 +85,25 @@ def test_changes_do_not_depend_on_arrival_or_restarts(spark, work_dir):
             follow_changes(delivery_stream(spark, f"{root}/in"), f"{root}/changes", f"{root}/checkpoint")
         rows = [(r[0], r[1].astimezone(dt.timezone.utc), *r[2:]) for r in read_changes(spark, f"{root}/changes").collect()]
         assert len(rows) == len(set(rows)) and set(rows) == want
+
+
+def test_stop_between_versions_and_changes_loses_nothing(spark, work_dir, monkeypatch):
+    """Made-up events; the second run stops once its versions are stored, and the third takes its batch up again."""
+    bodies = [json.dumps({"event_name": name, "items": []}) for name in ("view", "purchase", "refund")]
+    deliveries = [(key, T0 + dt.timedelta(minutes=i), body) for key in ("m", None) for i, body in enumerate(bodies)]
+
+    def follow():
+        follow_changes(delivery_stream(spark, f"{work_dir}/in"), f"{work_dir}/changes", f"{work_dir}/checkpoint")
+
+    def stop(pairs):
+        raise InterruptedError("stopped")
+
+    for part in (deliveries[::2], deliveries[1::2]):
+        spark.createDataFrame(part, "message_id string, received_at timestamp, body string").write.mode("append").parquet(f"{work_dir}/in")
+        if part[0] != deliveries[0]:
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+                patched.setattr(redeliveries, "compare_versions", stop)
+                follow()
+        follow()
+    rows = [(r[0], r[1].astimezone(dt.timezone.utc), *r[2:]) for r in read_changes(spark, f"{work_dir}/changes").collect()]
+    assert len(rows) == 4 and set(rows) == plain_changes(deliveries)
