@@ -28,6 +28,20 @@ def test_one_pass_gives_what_the_general_rules_give(text, nests, monkeypatch):
     assert repr(found) == repr(json.loads(kv_payload.payload_to_json(text)))
 
 
+def test_bracketed_names_and_parameters_are_read_by_members(monkeypatch):
+    # Made up for the test.
+    parameter = "{key=size, value={string_value=null, int_value=4}}"
+    text = f"[{{item_name=[New, red] Mug, item_params=[{parameter}, {parameter}]}}, {{item_name=a {parameter}}}]"
+    general = json.loads(kv_payload.payload_to_json(text))
+    assert general["items"][1] == {"item_name": f"a {parameter}"}
+    monkeypatch.setattr(kv_payload, "Payload", None)  # the general way
+    members = kv_payload.Members()
+    found = json.loads(kv_payload.payload_to_json(text.rsplit(", {item_name", 1)[0] + "]", members))
+    value = {"key": "size", "value": {"string_value": None, "int_value": 4}}
+    assert found["items"] == [{"item_name": "[New, red] Mug", "item_params": [value, value]}] == general["items"][:1]
+    assert parameter in members
+
+
 def test_a_filter_on_the_form_does_not_decode_again(spark, work_dir):
     body = json.dumps({"event_name": "view", "items": "[{item_id=a}]"})
     spark.createDataFrame([(body,), ("{",)], "body string").write.parquet(f"{work_dir}/bodies")
